@@ -55,7 +55,7 @@ def rank_in_large_groups(df: DataFrame, group: str, coarse: Column, coarse_desc:
     inner = Window.partitionBy(group, "__coarse").orderBy(*fine)
     ranked = (keyed.join(offsets, [group, "__coarse"])
               .withColumn(rank_as, (F.col("__offset") + F.row_number().over(inner)).cast("int")))
-    return ranked.drop("__coarse", "__offset")
+    return ranked.select(*df.columns, rank_as)
 
 
 def floored_running_sum(df: DataFrame, keys: list[str], order: str, delta: str,

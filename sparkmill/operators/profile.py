@@ -138,12 +138,12 @@ def histogram_dense(df: DataFrame, col: str, bins: int = 20, count_name: str = "
         .when(F.col("x") == F.col("mx"), F.lit(bins - 1))
         .otherwise(exact).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    span = F.col("hi") - F.col("lo")
     frame = (stats.where(F.col("mn").isNotNull())
              .select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
              .select(F.col("bin").cast("int").alias("bin"),
-                     (F.col("lo") + F.col("bin") * width).alias("lower"),
-                     (F.col("lo") + (F.col("bin") + 1) * width).alias("upper")))
+                     (F.col("lo") + F.col("bin") * span / F.lit(float(bins))).alias("lower"),
+                     (F.col("lo") + (F.col("bin") + 1) * span / F.lit(float(bins))).alias("upper")))
     return (frame.join(F.broadcast(counts), "bin", "left")
             .select("bin", "lower", "upper",
                     F.coalesce(F.col(count_name), F.lit(0).cast("long")).alias(count_name))

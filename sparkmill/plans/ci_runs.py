@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from sparkmill.functions.columns import (datetime_text, duration_seconds,
                                          listing_order, one_decimal_text, round1, successful, truncate_text)
 from sparkmill.operators.windows import first_n_per_group, latest_per_key
+from sparkmill.session import scratch_path
+from sparkmill.sources.csv import read_written_csv, write_csv
 from sparkmill.sources.tables import RUN_COLUMNS, read_table
 
 HOUR = 3600
@@ -239,6 +241,25 @@ def baseline_post_change_comparison(spark: SparkSession, tables_dir: str) -> Dat
                     .alias("mean_change_pct")))
 
 
+RUN_REPORT_SCHEMA = "run_id bigint, repository string, name string, head_branch string, commit_message string"
+
+
+def run_report_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the run report as plain CSV and return it as read back from the files.
+
+    The report (run id, repository, name, branch, commit message per current
+    run) is written under ``out_dir`` - by default a new folder below the
+    session's checkpoint directory. Text survives the round trip exactly,
+    except that NULL reads back as ''. No file is written for an empty report.
+    """
+    path = out_dir or scratch_path(spark, "run_report")
+    report = runs_current_state(spark, tables_dir).select(
+        "run_id", "repository", "name", "head_branch", "commit_message")
+    if not write_csv(report, path):
+        return spark.createDataFrame([], RUN_REPORT_SCHEMA)
+    return read_written_csv(spark, path, RUN_REPORT_SCHEMA)
+
+
 # --- reference SQL (DuckDB, tables registered as views) ---------------------
 
 RUNS_CURRENT_STATE_SQL = """
@@ -358,3 +379,9 @@ SELECT b.repository, b.runs AS baseline_runs, b.mean_seconds AS baseline_mean, b
        CASE WHEN b.mean_seconds <> 0 THEN 100.0 * (p.post_mean - b.mean_seconds) / b.mean_seconds END AS mean_change_pct
 FROM b JOIN p ON p.repository = b.repository
 """
+
+RUN_REPORT_CSV_EXPORT_SQL = f"""
+SELECT run_id, repository, coalesce(name, '') AS name, coalesce(head_branch, '') AS head_branch,
+       coalesce(commit_message, '') AS commit_message
+FROM ({RUNS_CURRENT_STATE_SQL}) c
+"""

@@ -8,40 +8,30 @@ from pyspark.sql import functions as F
 from sparkmill.operators.quantiles import lower_rank, order_statistic
 
 
-def column_lower_medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row, one column per input column: its exact lower median.
-
-    The median is taken over all non-NULL values, placeholder zeros included,
-    as the cleaning rule defines it.
-    """
-    frames = [order_statistic(df, c, 0.5, lower_rank(0.5), alias=c) for c in cols]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
+def column_lower_medians(df: DataFrame, cols: list[str]) -> dict:
+    """Exact lower median of each column, over all non-NULL values (placeholders included)."""
+    return {c: order_statistic(df, c, 0.5, lower_rank(0.5)) for c in cols}
 
 
 def impute_sentinel_median(df: DataFrame, cols: list[str], sentinel=0,
-                           medians: DataFrame | None = None) -> DataFrame:
+                           medians: dict | None = None) -> DataFrame:
     """Replace ``sentinel`` in ``cols`` with each column's lower median.
 
-    Medians come from the whole input (sentinels included) unless given as a
-    one-row DataFrame with one column per name in ``cols``. NULL stays NULL.
-    The one-row frame is broadcast, so the plan stays lazy and shuffle-free.
+    Medians come from the whole input (sentinels included) unless given. They
+    enter the plan as literals, so the result is a plain projection that
+    Catalyst can push filters through. NULL stays NULL.
     """
     medians = medians if medians is not None else column_lower_medians(df, cols)
-    renamed = medians.select(*[F.col(c).alias(f"__median_{c}") for c in cols])
     types = dict(df.dtypes)
-    joined = df.crossJoin(F.broadcast(renamed))
     exprs = []
     for name in df.columns:
         if name in cols:
             exprs.append(F.when(F.col(name) == F.lit(sentinel),
-                                F.col(f"__median_{name}").cast(types[name]))
+                                F.lit(medians[name]).cast(types[name]))
                          .otherwise(F.col(name)).alias(name))
         else:
             exprs.append(F.col(name))
-    return joined.select(*exprs)
+    return df.select(*exprs)
 
 
 def drop_sentinel_rows(df: DataFrame, cols: list[str], sentinel=0) -> DataFrame:

@@ -64,15 +64,14 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
 def summary_stats(df: DataFrame, col: str) -> DataFrame:
     """Min, Max, Mean, exact lower Median, sample Variance and StdDev of ``col``."""
+    median = order_statistic(df, col, 0.5, lower_rank(0.5))
     moments = df.agg(F.min(col).cast("double").alias("Min"),
                      F.max(col).cast("double").alias("Max"),
                      F.avg(col).cast("double").alias("Mean"),
                      F.var_samp(col).cast("double").alias("Variance"),
                      F.stddev_samp(col).cast("double").alias("StdDev"))
-    median = order_statistic(df, col, 0.5, lower_rank(0.5), alias="Median")
-    return (moments.crossJoin(median)
-            .select("Min", "Max", "Mean", F.col("Median").cast("double").alias("Median"),
-                    "Variance", "StdDev"))
+    return moments.select("Min", "Max", "Mean", F.lit(median).cast("double").alias("Median"),
+                          "Variance", "StdDev")
 
 
 def _edge(i, lo, hi, w, last):

@@ -3,64 +3,70 @@
 Spark's exact ``percentile``/``percentile_disc`` aggregates keep a map of every
 distinct value of a group in one buffer. That is fine for small integer domains
 (scores, whole-second durations) but not for a continuous column of billions of
-rows. :func:`order_statistic` finds an exact rank in two lazy passes instead:
+rows. :func:`order_statistic` finds an exact rank in three small passes instead:
 
 1. a quantile sketch (``percentile_approx``) brackets the target rank with a
    value band that holds about ``8 / accuracy`` of the rows;
 2. rows below the band are counted, rows inside it are grouped by value, and a
    running count over the few distinct band values picks the exact one.
 
-Only the band (a bounded, tiny share of the data) meets in one task.
+Only the band (a bounded, tiny share of the data) meets in one task, and only
+one-row results come back to the driver. Returning the value as a literal
+keeps later plans (imputation, filters) simple projections.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
 
 
-def lower_rank(p: float) -> Callable[[Column], Column]:
+def lower_rank(p: float) -> Callable[[int], int]:
     """1-based rank ceil(p * n), at least 1: the lower quantile (lower median for p = 0.5)."""
-    return lambda n: F.greatest(F.lit(1).cast("long"), F.ceil(F.lit(p) * n).cast("long"))
+    return lambda n: max(1, math.ceil(p * n))
 
 
-def upper_median_rank(n: Column) -> Column:
+def upper_median_rank(n: int) -> int:
     """1-based rank floor(n / 2) + 1: the upper median (``sorted[n // 2]``)."""
-    return (F.floor(n / 2) + 1).cast("long")
+    return n // 2 + 1
 
 
 def order_statistic(df: DataFrame, col: str, p: float,
-                    rank: Callable[[Column], Column] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY, alias: str = "value") -> DataFrame:
-    """One-row DataFrame holding the exact value at a rank near ``p * n``.
+                    rank: Callable[[int], int] | None = None,
+                    accuracy: int = DEFAULT_ACCURACY):
+    """The exact value at a rank near ``p * n`` of the non-NULL values of ``col``.
 
     ``rank`` maps the non-NULL count ``n`` to the wanted 1-based rank; it must lie
     within ``n / accuracy`` of ``p * n`` (true for the lower and upper median).
-    The value is NULL when the column has no non-NULL value.
+    Returns None when the column has no non-NULL value. Runs three small jobs:
+    the sketch bracket, the count below it, and the pick inside it; only the
+    one-row results reach the driver.
     """
     rank = rank or lower_rank(p)
     values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     margin = 4.0 / accuracy
     bounds = [max(0.0, p - margin), min(1.0, p + margin)]
-    bracket = (values
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.percentile_approx("v", bounds, accuracy).alias("br"))
-               .select(rank(F.col("n")).alias("k"),
-                       F.col("br")[0].alias("lo"), F.col("br")[1].alias("hi")))
-    within = values.crossJoin(F.broadcast(bracket))
-    below = within.where(F.col("v") < F.col("lo")).agg(F.count(F.lit(1)).alias("below"))
-    band = (within.where(F.col("v").between(F.col("lo"), F.col("hi")))
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c"), F.first("k").alias("k")))
+    head = values.agg(F.count(F.lit(1)).alias("n"),
+                      F.percentile_approx("v", bounds, accuracy).alias("br")).first()
+    n = head["n"]
+    if not n:
+        return None
+    k = rank(n)
+    lo, hi = head["br"][0], head["br"][1]
+    below = values.where(F.col("v") < F.lit(lo)).count()
     running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (band.withColumn("cum", F.sum("c").over(running))
-              .crossJoin(F.broadcast(below))
-              .where(F.col("below") + F.col("cum") >= F.col("k"))
-              .agg(F.min("v").alias(alias)))
-    return picked
+    band = (values.where(F.col("v").between(F.lit(lo), F.lit(hi)))
+            .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("cum", F.sum("c").over(running)))
+    pick = band.where(F.lit(below) + F.col("cum") >= F.lit(k)).agg(F.min("v").alias("v")).first()
+    if pick is None or pick["v"] is None:
+        raise RuntimeError(f"rank {k} of {col} fell outside its sketch bracket [{lo}, {hi}]")
+    return pick["v"]
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import ml
 from sparkmill.plans.purchases import PURCHASES_CLEAN_SQL, purchases_clean
+from sparkmill.session import checkpoint_root
 from sparkmill.sources.tables import PURCHASE_COLUMNS
 
 SEED = 42
@@ -55,7 +56,10 @@ def purchase_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _classify(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
     split = purchases_split(spark, tables_dir)
-    vectors = feature_vectors(split)
+    # Fitting scans its input many times; write the vectors once to the shared
+    # checkpoint folder so every pass reads them instead of recomputing the lineage.
+    checkpoint_root(spark)
+    vectors = feature_vectors(split).checkpoint(eager=True)
     labels = ml.label_index(_train(split), LABEL)
     train = vectors.where(F.col("split") == "train")
     test = vectors.where(F.col("split") == "test")

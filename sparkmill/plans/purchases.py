@@ -51,9 +51,7 @@ def write_clean_table(clean: DataFrame, path: str) -> DataFrame:
 def purchases_column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower medians of the two imputed columns over the raw table."""
     med = column_lower_medians(purchases(spark, tables_dir), IMPUTED_COLUMNS)
-    stack = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("median"))
-                      for c in IMPUTED_COLUMNS])
-    return med.select(F.inline(stack))
+    return spark.createDataFrame([(c, med[c]) for c in IMPUTED_COLUMNS], "column_name string, median int")
 
 
 def purchases_sketch_medians(spark: SparkSession, tables_dir: str,

@@ -110,24 +110,26 @@ class CurrentRunsSink:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         updates = updates.withColumn("duration_seconds", duration_seconds("created_at", "updated_at"))
-        updates.persist()
+        prev = read_version(spark, self.state_table, STATE_SCHEMA, before=batch_id)
+        old = prev.join(updates.select("run_id", F.col("run_attempt").alias("__new")), "run_id")
+        changed = (updates.join(prev.select("run_id", F.col("run_attempt").alias("__old")), "run_id", "left")
+                   .where(F.col("__old").isNull() | (F.col("run_attempt") > F.col("__old")))
+                   .select(*STATE_COLUMNS)).persist()
+        replaced = old.where(F.col("run_attempt") < F.col("__new")).select(*STATE_COLUMNS).persist()
         try:
-            prev = read_version(spark, self.state_table, STATE_SCHEMA, before=batch_id)
-            old = prev.join(updates.select("run_id", F.col("run_attempt").alias("__new")), "run_id")
-            changed = (updates.join(prev.select("run_id", F.col("run_attempt").alias("__old")), "run_id", "left")
-                       .where(F.col("__old").isNull() | (F.col("run_attempt") > F.col("__old")))
-                       .select(*STATE_COLUMNS))
-            replaced = old.where(F.col("run_attempt") < F.col("__new")).select(*STATE_COLUMNS)
             current = (prev.join(changed.select("run_id"), "run_id", "left_anti")
                        .unionByName(changed))
             _write_version(current, self.state_table, batch_id)
-            self._forget_older(spark, self.state_table, batch_id)
             if self.daily_table:
                 self._update_daily(spark, batch_id, changed, replaced)
             if self.figures_table:
                 self._update_figures(spark, batch_id, changed, replaced)
         finally:
-            updates.unpersist()
+            changed.unpersist()
+            replaced.unpersist()
+        for table in (self.state_table, self.daily_table, self.figures_table):
+            if table:
+                self._forget_older(spark, table, batch_id)
 
     def _update_daily(self, spark, batch_id, changed, replaced):
         prev = read_version(spark, self.daily_table, DAILY_SCHEMA, before=batch_id)
@@ -137,7 +139,6 @@ class CurrentRunsSink:
                   .agg(*[F.sum(c).cast("long").alias(c) for c in cols])
                   .where(F.col("runs") > 0))
         _write_version(merged, self.daily_table, batch_id)
-        self._forget_older(spark, self.daily_table, batch_id)
 
     def _update_figures(self, spark, batch_id, changed, replaced):
         prev = read_version(spark, self.figures_table, FIGURES_SCHEMA, before=batch_id)
@@ -146,7 +147,6 @@ class CurrentRunsSink:
         fresh = figures_of(current.join(touched, "repository", "left_semi"))
         merged = prev.join(touched, "repository", "left_anti").unionByName(fresh)
         _write_version(merged, self.figures_table, batch_id)
-        self._forget_older(spark, self.figures_table, batch_id)
 
     def _forget_older(self, spark, table, batch_id):
         """Remove the version this sink wrote before the one just committed."""

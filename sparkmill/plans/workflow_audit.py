@@ -35,6 +35,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     return audited.mapInArrow(workflow_yaml.parse_batches, workflow_yaml.PARSED_SCHEMA)
 
 
+def audited_file_snapshot(files: DataFrame) -> DataFrame:
+    """Each audited file's text under the name '<owner>_<repo>_<filename>', with its length."""
+    audited = files.where(is_yaml_name("filename"))
+    name = F.concat(F.translate(F.col("repository"), "/", "_"), F.lit("_"), F.col("filename"))
+    return audited.select("repository", "filename", name.alias("snapshot_name"), "content",
+                          F.length("content").cast("int").alias("chars"))
+
+
 def parsed_workflows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_files(read_table(spark, tables_dir, "workflow_files"))
 

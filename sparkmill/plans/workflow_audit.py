@@ -273,6 +273,17 @@ def repo_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repo_audit_summary_frame(parsed_workflows(spark, tables_dir))
 
 
+def workflow_file_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audited_file_snapshot(read_table(spark, tables_dir, "workflow_files"))
+
+
+WORKFLOW_FILE_SNAPSHOT_SQL = """
+SELECT repository, filename, replace(repository, '/', '_') || '_' || filename AS snapshot_name, content,
+       CAST(length(content) AS INTEGER) AS chars
+FROM workflow_files WHERE ends_with(filename, '.yml') OR ends_with(filename, '.yaml')
+"""
+
+
 def job_dependency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed_workflows(spark, tables_dir).where(F.col("status") == "ok")
     jm = mapping_jobs(F.col("jobs"))

@@ -172,3 +172,8 @@ def test_document_profiles_and_levels(docs_parsed):
           .first().z)
     got = {z.j.name: z.lv for z in lv}
     assert got == {"lint": 0, "unit": 0, "e2e": 1, "deploy": 2, "loop1": None, "loop2": None, "orphan": None}
+
+
+def test_snapshot_matches_reference_sql(spark, sf01):
+    from tests.oracle import assert_same, duck
+    assert_same(A.workflow_file_snapshot(spark, sf01), duck(sf01), A.WORKFLOW_FILE_SNAPSHOT_SQL)

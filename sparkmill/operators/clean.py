@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.operators.quantiles import lower_rank, order_statistic
+from sparkmill.operators.quantiles import lower_rank, order_statistics
 
 
 def column_lower_medians(df: DataFrame, cols: list[str]) -> dict:
     """Exact lower median of each column, over all non-NULL values (placeholders included)."""
-    return {c: order_statistic(df, c, 0.5, lower_rank(0.5)) for c in cols}
+    return order_statistics(df, cols, 0.5, lower_rank(0.5))
 
 
 def impute_sentinel_median(df: DataFrame, cols: list[str], sentinel=0,

@@ -36,37 +36,50 @@ def upper_median_rank(n: int) -> int:
     return n // 2 + 1
 
 
-def order_statistic(df: DataFrame, col: str, p: float,
-                    rank: Callable[[int], int] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY):
-    """The exact value at a rank near ``p * n`` of the non-NULL values of ``col``.
-
-    ``rank`` maps the non-NULL count ``n`` to the wanted 1-based rank; it must lie
-    within ``n / accuracy`` of ``p * n`` (true for the lower and upper median).
-    Returns None when the column has no non-NULL value. Runs three small jobs:
-    the sketch bracket, the count below it, and the pick inside it; only the
-    one-row results reach the driver.
+def order_statistics(df: DataFrame, cols: list[str], p: float,
+                     rank: Callable[[int], int] | None = None,
+                     accuracy: int = DEFAULT_ACCURACY) -> dict:
+    """Exact values at a rank near ``p * n`` of the non-NULL values of each column.
+
+    ``rank`` maps a column's non-NULL count ``n`` to the wanted 1-based rank; it
+    must lie within ``n / accuracy`` of ``p * n`` (true for the lower and upper
+    median). A column without values maps to None. One job finds every
+    column's sketch bracket, one counts the values below the brackets, and one
+    small job per column picks the exact value inside its band; only one-row
+    results reach the driver.
     """
     rank = rank or lower_rank(p)
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     margin = 4.0 / accuracy
     bounds = [max(0.0, p - margin), min(1.0, p + margin)]
-    head = values.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("v", bounds, accuracy).alias("br")).first()
-    n = head["n"]
-    if not n:
-        return None
-    k = rank(n)
-    lo, hi = head["br"][0], head["br"][1]
-    below = values.where(F.col("v") < F.lit(lo)).count()
+    head = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+                  *[F.percentile_approx(F.col(c), bounds, accuracy).alias(f"b{i}")
+                    for i, c in enumerate(cols)]).first()
+    live = [i for i in range(len(cols)) if head[f"n{i}"]]
+    out = {c: None for c in cols}
+    if not live:
+        return out
+    below = df.agg(*[F.count_if(F.col(cols[i]) < F.lit(head[f"b{i}"][0])).alias(f"c{i}")
+                     for i in live]).first()
     running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    band = (values.where(F.col("v").between(F.lit(lo), F.lit(hi)))
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("cum", F.sum("c").over(running)))
-    pick = band.where(F.lit(below) + F.col("cum") >= F.lit(k)).agg(F.min("v").alias("v")).first()
-    if pick is None or pick["v"] is None:
-        raise RuntimeError(f"rank {k} of {col} fell outside its sketch bracket [{lo}, {hi}]")
-    return pick["v"]
+    for i in live:
+        lo, hi = head[f"b{i}"]
+        k = rank(head[f"n{i}"])
+        band = (df.select(F.col(cols[i]).alias("v"))
+                .where(F.col("v").between(F.lit(lo), F.lit(hi)))
+                .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+                .withColumn("cum", F.sum("c").over(running)))
+        pick = band.where(F.lit(below[f"c{i}"]) + F.col("cum") >= F.lit(k)).agg(F.min("v").alias("v")).first()
+        if pick is None or pick["v"] is None:
+            raise RuntimeError(f"rank {k} of {cols[i]} fell outside its sketch bracket [{lo}, {hi}]")
+        out[cols[i]] = pick["v"]
+    return out
+
+
+def order_statistic(df: DataFrame, col: str, p: float,
+                    rank: Callable[[int], int] | None = None,
+                    accuracy: int = DEFAULT_ACCURACY):
+    """The exact value at a rank near ``p * n`` of one column (see :func:`order_statistics`)."""
+    return order_statistics(df, [col], p, rank, accuracy)[col]
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int,

@@ -65,17 +65,30 @@ def top_search_hits(repos: DataFrame, scan: int = SCAN, **kw) -> DataFrame:
                              scan, rank_as="language_rank")
 
 
+TOP_SCHEMA = ("full_name string, language string, stars bigint, pushed_at timestamp, html_url string, "
+              "description string, language_rank int")
+
+
 def yaml_files(files: DataFrame) -> DataFrame:
     return files.where(is_yaml_name("filename"))
 
 
-def active_repos_frame(repos: DataFrame, workflows: DataFrame, runs: DataFrame, files: DataFrame,
-                       min_runs: int = MIN_RUNS) -> DataFrame:
-    """Repositories with a workflow, at least ``min_runs`` distinct runs and a YAML file."""
+def distinct_run_counts(runs: DataFrame) -> DataFrame:
+    """Distinct run ids per repository (attempts and repeated rows do not add)."""
+    return (runs.select("repository", "run_id").distinct()
+            .groupBy("repository").agg(F.count(F.lit(1)).alias("total_workflow_runs")))
+
+
+def active_repos_frame(repos: DataFrame, workflows: DataFrame, runs: DataFrame | None, files: DataFrame,
+                       min_runs: int = MIN_RUNS, run_counts: DataFrame | None = None) -> DataFrame:
+    """Repositories with a workflow, at least ``min_runs`` distinct runs and a YAML file.
+
+    ``run_counts`` (repository, total_workflow_runs) may be passed when it is
+    already at hand; otherwise it is counted from ``runs``.
+    """
     wf = workflows.groupBy("repository").agg(F.count(F.lit(1)).alias("workflow_count"))
-    rc = (runs.select("repository", "run_id").distinct()
-          .groupBy("repository").agg(F.count(F.lit(1)).alias("total_workflow_runs"))
-          .where(F.col("total_workflow_runs") >= min_runs))
+    rc = (run_counts if run_counts is not None else distinct_run_counts(runs)).where(
+        F.col("total_workflow_runs") >= min_runs)
     has_yaml = yaml_files(files).select("repository")
     return (repos.select(F.col("full_name").alias("repository"))
             .join(wf, "repository").join(rc, "repository")
@@ -133,21 +146,33 @@ def listed_files(files: DataFrame, n: int = LISTED_FILES) -> DataFrame:
 
 def candidate_frame(repos: DataFrame, workflows: DataFrame, runs: DataFrame, files: DataFrame,
                     scan: int = SCAN, keep: int = KEEP, **search) -> DataFrame:
-    """The twelve-column screening report: up to ``keep`` candidates per language."""
-    top = top_search_hits(repos, scan, **search)
-    names = F.broadcast(top.select(F.col("full_name").alias("repository")))
-    runs_t = runs.join(names, "repository", "left_semi")
-    files_t = files.join(names, "repository", "left_semi")
-    active = active_repos_frame(repos.join(F.broadcast(top.select("full_name")), "full_name", "left_semi"),
-                                workflows.join(names, "repository", "left_semi"), runs_t, files_t)
-    recent = recent_build_time_frame(top.select("full_name"), current_runs(runs_t))
+    """The twelve-column screening report: up to ``keep`` candidates per language.
+
+    The shortlist of the top ``scan`` hits per language holds at most
+    ``len(languages) * scan`` rows, so it is computed once and its names prune
+    the large tables with an IN filter that reaches the Parquet scans; every
+    later step works on shortlisted repositories only.
+    """
+    spark = repos.sparkSession
+    top_rows = top_search_hits(repos, scan, **search).collect()
+    top = spark.createDataFrame(top_rows, TOP_SCHEMA)
+    names = [r.full_name for r in top_rows]
+    in_top = F.col("repository").isin(names)
+    runs_t, files_t, workflows_t = runs.where(in_top), files.where(in_top), workflows.where(in_top)
+    # One row per run id of a shortlisted repository: its count is the distinct
+    # run count, and its successful rows give the recent build time.
+    current_t = current_runs(runs_t)
+    counts = current_t.groupBy("repository").agg(F.count(F.lit(1)).alias("total_workflow_runs"))
+    active = active_repos_frame(top.select("full_name"), workflows_t, None, files_t, run_counts=counts)
+    recent = recent_build_time_frame(top.select("full_name"), current_t)
     avg = F.col("avg_build_time_seconds")
     passing = (top.withColumnRenamed("full_name", "repository")
                .join(active, "repository").join(recent, "repository")
                .where(~((avg > 0) & (avg < TRIVIAL_SECONDS))))
-    kept = first_n_per_group(passing, ["language"], [F.col("language_rank").asc()], keep)
-    kept_names = F.broadcast(kept.select("repository"))
-    kept_files = files_t.join(kept_names, "repository", "left_semi")
+    # At most len(languages) * keep rows.
+    kept_rows = first_n_per_group(passing, ["language"], [F.col("language_rank").asc()], keep).collect()
+    kept = spark.createDataFrame(kept_rows, passing.schema)
+    kept_files = files_t.where(F.col("repository").isin([r.repository for r in kept_rows]))
     flags = repo_feature_flags_frame(kept_files)
     listed = listed_files(kept_files)
     return (kept.join(flags, "repository", "left").join(listed, "repository", "left")

@@ -70,11 +70,25 @@ def timed_jobs(jobs: DataFrame) -> DataFrame:
             .withColumn("duration_seconds", duration_seconds("started_at", "completed_at")))
 
 
+def current_attempt_jobs(current: DataFrame, jobs: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair each current run with the jobs of any of its attempts, joined on run_id only.
+
+    ``current`` comes out of its latest-attempt window hash-partitioned by
+    run_id, so joining on run_id alone shuffles only the jobs; callers keep the
+    jobs whose ``job_attempt`` equals the run's ``run_attempt``.
+    """
+    return current.join(jobs.withColumnRenamed("run_attempt", "job_attempt")
+                        .withColumnRenamed("name", "job_name"), "run_id", how)
+
+
 def job_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = runs_current_state(spark, tables_dir).select("run_id", "run_attempt", "workflow_id")
-    jobs = timed_jobs(read_table(spark, tables_dir, "run_jobs"))
-    return (jobs.join(current, ["run_id", "run_attempt"])
-            .groupBy("workflow_id", F.col("name").alias("job_name"))
+    jobs = timed_jobs(read_table(spark, tables_dir, "run_jobs")).drop("status", "conclusion")
+    # Written as a difference so the planner keeps run_id as the only join key
+    # and reuses the current-state partitioning instead of re-shuffling both sides.
+    same_attempt = (F.col("job_attempt") - F.col("run_attempt")) == 0
+    return (current_attempt_jobs(current, jobs).where(same_attempt)
+            .groupBy("workflow_id", "job_name")
             .agg(F.count(F.lit(1)).alias("jobs"), F.avg("duration_seconds").alias("mean_seconds"),
                  F.max("duration_seconds").alias("max_seconds")))
 
@@ -88,20 +102,20 @@ def workflow_conclusion_counts(spark: SparkSession, tables_dir: str) -> DataFram
 def job_timings(current: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per run: the count of timed jobs of its current attempt and their durations as text.
 
-    ``job_durations`` joins '<name>=<seconds>s' in job order with '; '.
+    ``job_durations`` joins '<name>=<seconds>s' in job order with '; '. Runs
+    without such jobs keep a row with 0 and ''.
     """
-    timed = timed_jobs(jobs).join(current.select("run_id", "run_attempt"), ["run_id", "run_attempt"],
-                                  "left_semi")
-    per_run = (timed.groupBy("run_id", "run_attempt")
-               .agg(F.count(F.lit(1)).cast("int").alias("job_count"),
-                    F.sort_array(F.collect_list(F.struct(
-                        "job_pos", "job_id",
-                        F.concat(F.col("name"), F.lit("="), one_decimal_text(F.col("duration_seconds")),
-                                 F.lit("s")).alias("text")))).alias("items")))
-    return (current.select("run_id", "run_attempt")
-            .join(per_run, ["run_id", "run_attempt"], "left")
-            .select("run_id", F.coalesce("job_count", F.lit(0)).alias("job_count"),
-                    F.coalesce(F.array_join(F.col("items.text"), "; "), F.lit("")).alias("job_durations")))
+    keys = current.select("run_id", "run_attempt")
+    timed = timed_jobs(jobs).select("run_id", "run_attempt", "job_pos", "job_id", "name", "duration_seconds")
+    paired = current_attempt_jobs(keys, timed, "left")
+    mine = F.col("job_attempt") == F.col("run_attempt")
+    item = F.struct("job_pos", "job_id",
+                    F.concat(F.col("job_name"), F.lit("="), one_decimal_text(F.col("duration_seconds")),
+                             F.lit("s")).alias("text"))
+    return (paired.groupBy("run_id")
+            .agg(F.count_if(mine).cast("int").alias("job_count"),
+                 F.sort_array(F.collect_list(F.when(mine, item))).alias("items"))
+            .select("run_id", "job_count", F.array_join(F.col("items.text"), "; ").alias("job_durations")))
 
 
 def run_job_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,23 +143,40 @@ def resolve_workflows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "workflows"))
 
 
-def baseline_frame(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
-    """Up to ``n`` most recently listed successful runs per watched workflow, with job timings."""
+def baseline_frame(spark: SparkSession, tables_dir: str, n: int = 30,
+                   current: DataFrame | None = None) -> DataFrame:
+    """Up to ``n`` most recently listed successful runs per watched workflow, with job timings.
+
+    The picked runs (a bounded sample) meet the jobs once, on run_id, and are
+    aggregated per picked row, so the run state is computed a single time.
+    """
     resolved = resolve_workflows(spark, tables_dir)
-    current = runs_current_state(spark, tables_dir)
+    current = current if current is not None else runs_current_state(spark, tables_dir)
     ok = successful_runs(current).drop("repository")
     picked = first_n_per_group(ok.join(resolved.select("repository", "filename", "workflow_id"),
                                        "workflow_id"),
                                ["repository", "filename"], listing_order(), n)
-    timings = job_timings(picked.select("run_id", "run_attempt").distinct(),
-                          read_table(spark, tables_dir, "run_jobs"))
-    return (picked.join(timings, "run_id", "left")
-            .select("repository", F.col("filename").alias("workflow"), "run_number", "run_id",
-                    round1(F.col("duration_seconds")).alias("total_duration_seconds"),
-                    F.coalesce("job_count", F.lit(0)).alias("job_count"),
-                    F.coalesce("job_durations", F.lit("")).alias("job_durations"),
-                    F.col("head_branch").alias("branch"), "event",
-                    datetime_text("created_at").alias("created_at"), "conclusion"))
+    jobs = timed_jobs(read_table(spark, tables_dir, "run_jobs")).select(
+        "run_id", "run_attempt", "job_pos", "job_id", "name", "duration_seconds")
+    paired = current_attempt_jobs(
+        picked.select("repository", "filename", "run_id", "run_attempt", "run_number",
+                      F.col("duration_seconds").alias("run_seconds"), "head_branch", "event",
+                      "created_at", "conclusion"), jobs, "left")
+    mine = F.col("job_attempt") == F.col("run_attempt")
+    item = F.struct("job_pos", "job_id",
+                    F.concat(F.col("job_name"), F.lit("="), one_decimal_text(F.col("duration_seconds")),
+                             F.lit("s")).alias("text"))
+    keep = ["run_number", "run_seconds", "head_branch", "event", "created_at", "conclusion"]
+    per_run = paired.groupBy("repository", "filename", "run_id").agg(
+        *[F.first(c).alias(c) for c in keep],
+        F.count_if(mine).cast("int").alias("job_count"),
+        F.sort_array(F.collect_list(F.when(mine, item))).alias("items"))
+    return per_run.select(
+        "repository", F.col("filename").alias("workflow"), "run_number", "run_id",
+        round1(F.col("run_seconds")).alias("total_duration_seconds"), "job_count",
+        F.array_join(F.col("items.text"), "; ").alias("job_durations"),
+        F.col("head_branch").alias("branch"), "event", datetime_text("created_at").alias("created_at"),
+        "conclusion")
 
 
 def baseline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,10 +257,12 @@ def post_change_cart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_post_change_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = baseline_duration_stats(spark, tables_dir).select(
+    current = runs_current_state(spark, tables_dir)
+    base = duration_summary(baseline_frame(spark, tables_dir, 30, current), "repository",
+                            "total_duration_seconds").select(
         "repository", F.col("runs").alias("baseline_runs"), F.col("mean_seconds").alias("baseline_mean"),
         F.col("median_seconds").alias("baseline_median"))
-    post = duration_summary(post_change_runs(spark, tables_dir), "repository",
+    post = duration_summary(post_change_frame(current, 30), "repository",
                             "total_duration_seconds").select(
         "repository", F.col("runs").alias("post_runs"), F.col("mean_seconds").alias("post_mean"),
         F.col("median_seconds").alias("post_median"))

@@ -32,7 +32,23 @@ FINDING = "struct<kind:string, job:string, job_pos:int, step_pos:int, keyword:st
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per audited file: status, job count, detail and its ordered jobs and steps."""
     audited = files.where(is_yaml_name("filename")).select("repository", "filename", "content")
-    return audited.mapInArrow(workflow_yaml.parse_batches, workflow_yaml.PARSED_SCHEMA)
+    return spread_for_python(audited).mapInArrow(workflow_yaml.parse_batches, workflow_yaml.PARSED_SCHEMA)
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy Python work at least one partition per core.
+
+    Scans split by bytes, and workflow text is small in bytes but costly to
+    parse, so a small table can arrive as a single partition. Only then are
+    rows dealt round-robin across the cluster's parallelism; large inputs keep
+    their scan partitions and no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def audited_file_snapshot(files: DataFrame) -> DataFrame:

@@ -59,17 +59,39 @@ def rank_in_large_groups(df: DataFrame, group: str, coarse: Column, coarse_desc:
 
 
 def floored_running_sum(df: DataFrame, keys: list[str], order: str, delta: str,
-                        out: str = "balance") -> DataFrame:
+                        out: str = "balance", chunk: int = 1 << 16) -> DataFrame:
     """Running balance per key that starts at 0 and never drops below 0.
 
     With S the running sum of deltas, the floored balance equals
     ``S - min(0, min over the prefix of S)``: every time the plain sum would go
     negative the floor absorbs the shortfall, which is exactly the prefix
-    minimum. Two running-window aggregates compute it without a sequential loop.
+    minimum. Sums and minima compose, so the scan runs in two levels and no
+    key has to fit in one task:
+
+    * rows are cut into chunks of ``chunk`` consecutive ``order`` values; within
+      a (key, chunk) the local running sum and its running minimum are windows;
+    * a per-chunk table (one row per chunk) gives each chunk its offset (the
+      sum of earlier chunks) and the smallest prefix sum reached before it;
+    * a row's S is offset + local sum, and its prefix minimum is the smaller of
+      the earlier chunks' minimum and offset + local running minimum.
+
+    ``order`` must be an integral column; a key holding many rows spans many
+    chunks, which spread across tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding,
-                                                            Window.currentRow)
-    s = df.withColumn("__s", F.sum(F.col(delta).cast("long")).over(w))
-    return (s.withColumn(out, (F.col("__s") - F.least(F.lit(0).cast("long"), F.min("__s").over(w)))
-                         .cast("long"))
-            .drop("__s"))
+    part = keys + ["__chunk"]
+    rows = df.withColumn("__chunk", F.floor(F.col(order) / F.lit(chunk)))
+    local = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                 Window.currentRow)
+    rows = rows.withColumn("__s", F.sum(F.col(delta).cast("long")).over(local))
+    rows = rows.withColumn("__m", F.min("__s").over(local))
+    chunks = rows.groupBy(*part).agg(F.sum(F.col(delta).cast("long")).alias("__t"),
+                                     F.min("__s").alias("__cm"))
+    before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (chunks.withColumn("__off", F.coalesce(F.sum("__t").over(before), F.lit(0).cast("long")))
+              .withColumn("__prev", F.min(F.col("__off") + F.col("__cm")).over(before))
+              .select(*part, "__off", "__prev"))
+    joined = rows.join(chunks, part)
+    total = F.col("__off") + F.col("__s")
+    low = F.least(F.coalesce(F.col("__prev"), F.lit(0).cast("long")), F.col("__off") + F.col("__m"),
+                  F.lit(0).cast("long"))
+    return joined.select(*df.columns, (total - low).cast("long").alias(out))

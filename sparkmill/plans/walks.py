@@ -27,10 +27,10 @@ def move_delta(face: str = "face", bonus: str = "bonus"):
 def walk_balances_frame(moves: DataFrame) -> DataFrame:
     """One row per distinct (walk_id, seq) with its delta and the floored balance after it.
 
-    Rows are hash-partitioned by walk once; de-duplication and the running
-    windows then reuse that partitioning, so the job shuffles a single time.
+    Repeated rows are dropped on (walk_id, seq), which spreads even a very long
+    walk; the balance is a two-level scan (see ``floored_running_sum``).
     """
-    distinct = moves.repartition("walk_id").dropDuplicates(["walk_id", "seq"])
+    distinct = moves.dropDuplicates(["walk_id", "seq"])
     deltas = distinct.select("walk_id", "seq", move_delta().alias("delta"))
     return floored_running_sum(deltas, ["walk_id"], "seq", "delta", "balance")
 

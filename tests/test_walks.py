@@ -46,6 +46,17 @@ def test_floored_sum_equals_fold(spark, walks):
         assert [got[k][i] for i in range(len(ds))] == fold(ds)
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=-4, max_value=3), min_size=1, max_size=120),
+       st.integers(min_value=1, max_value=9))
+def test_chunked_scan_equals_fold(spark, deltas, width):
+    # Tiny chunks force one key across many chunks, as a very long walk would be.
+    df = spark.createDataFrame([(7, i * 3, d) for i, d in enumerate(deltas)], "k long, seq long, delta int")
+    got = [r.balance for r in floored_running_sum(df, ["k"], "seq", "delta", chunk=width)
+           .orderBy("seq").collect()]
+    assert got == fold(deltas)
+
+
 def test_moves_out_of_order_and_repeated(spark):
     # Made-up moves: arrival order shuffled, one row repeated, one face missing.
     moves = spark.createDataFrame(

@@ -14,8 +14,9 @@ rows come late, and a re-run repeats a run id with a higher attempt number.
 * Daily outcome counts are updated incrementally: a changed run subtracts its
   old row's contribution and adds its new one, so a re-run moves between
   columns and late rows still count, with no watermark dropping them.
-* Per-repository duration figures (count, mean, min, max) are recomputed only
-  for repositories touched by the batch; min and max cannot be retracted.
+* Per-repository duration figures (count, mean, min, max) come from a table
+  of counts per (repository, duration) updated the same way, so a superseded
+  attempt is retracted exactly, even from the minimum and maximum.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ STATE_SCHEMA = SCHEMAS["runs"] + ", duration_seconds double"
 DAILY_SCHEMA = ("repository string, day date, runs bigint, success bigint, failure bigint, "
                 "other bigint, unfinished bigint")
 FIGURES_SCHEMA = "repository string, runs bigint, mean_seconds double, min_seconds double, max_seconds double"
+DURATIONS_SCHEMA = "repository string, duration_seconds double, n bigint"
 
 
 def run_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -141,12 +143,30 @@ class CurrentRunsSink:
         _write_version(merged, self.daily_table, batch_id)
 
     def _update_figures(self, spark, batch_id, changed, replaced):
-        prev = read_version(spark, self.figures_table, FIGURES_SCHEMA, before=batch_id)
-        touched = changed.select("repository").unionByName(replaced.select("repository")).distinct()
-        current = read_version(spark, self.state_table, STATE_SCHEMA)
-        fresh = figures_of(current.join(touched, "repository", "left_semi"))
-        merged = prev.join(touched, "repository", "left_anti").unionByName(fresh)
-        _write_version(merged, self.figures_table, batch_id)
+        """Keep a count per (repository, duration) of successful runs, with retractions.
+
+        Durations are whole seconds, so the table stays small however many runs
+        arrive; count, mean, min and max per repository are read off it exactly
+        (min and max cannot be retracted from a running aggregate, but can from
+        these counts).
+        """
+        durations = f"{self.figures_table}/durations"
+        prev = read_version(spark, durations, DURATIONS_SCHEMA, before=batch_id)
+        def signed(rows, sign):
+            return (rows.where(successful()).groupBy("repository", "duration_seconds")
+                    .agg((F.count(F.lit(1)) * sign).cast("long").alias("n")))
+        merged = (prev.unionByName(signed(changed, 1)).unionByName(signed(replaced, -1))
+                  .groupBy("repository", "duration_seconds").agg(F.sum("n").cast("long").alias("n"))
+                  .where(F.col("n") > 0))
+        _write_version(merged, durations, batch_id)
+        current = read_version(spark, durations, DURATIONS_SCHEMA)
+        figures = (current.groupBy("repository")
+                   .agg(F.sum("n").cast("long").alias("runs"),
+                        (F.sum(F.col("n") * F.col("duration_seconds")) / F.sum("n")).alias("mean_seconds"),
+                        F.min("duration_seconds").alias("min_seconds"),
+                        F.max("duration_seconds").alias("max_seconds")))
+        _write_version(figures, self.figures_table, batch_id)
+        self._forget_older(spark, durations, batch_id)
 
     def _forget_older(self, spark, table, batch_id):
         """Remove the version this sink wrote before the one just committed."""

@@ -77,21 +77,23 @@ def fit_classifier(train: DataFrame, test: DataFrame, labels: DataFrame, label:
     id, the true label, ``prediction`` in the original label values and
     ``probability``, the estimated chance that the label equals ``positive``.
     """
-    lab = labels.select(F.col(label).alias("__label"), F.col("indexedLabel").cast("double").alias("indexedLabel"))
-    fit_rows = (train.join(F.broadcast(lab), F.col(label) == F.col("__label"))
-                .select(array_to_vector("features").alias("features"), "indexedLabel"))
+    # One entry per class: the label order travels as small literal maps.
+    classes = {r["indexedLabel"]: r[label] for r in labels.select(label, "indexedLabel").collect()}
+    forward = F.create_map(*[x for idx, value in sorted(classes.items())
+                             for x in (F.lit(value), F.lit(float(idx)))])
+    back = F.create_map(*[x for idx, value in sorted(classes.items())
+                          for x in (F.lit(float(idx)), F.lit(value))])
+    fit_rows = (train.select(array_to_vector("features").alias("features"),
+                             F.element_at(forward, F.col(label)).alias("indexedLabel"))
+                .where(F.col("indexedLabel").isNotNull()))
     model = estimator.setFeaturesCol("features").setLabelCol("indexedLabel").fit(fit_rows)
     scored = model.transform(test.withColumn("features", array_to_vector("features")))
-    pos_index = labels.where(F.col(label) == F.lit(positive)).select(
-        F.col("indexedLabel").alias("__pos"))
-    back = labels.select(F.col("indexedLabel").cast("double").alias("__pred_idx"),
-                         F.col(label).alias("__pred_label"))
-    out = (scored.crossJoin(F.broadcast(pos_index))
-           .join(F.broadcast(back), F.col("prediction") == F.col("__pred_idx"), "left")
-           .select(F.col(id_col), F.col(label),
-                   F.col("__pred_label").cast("int").alias("prediction"),
-                   F.element_at(vector_to_array("probability"), F.col("__pos") + 1).alias("probability")))
-    return out
+    pos = [idx for idx, value in classes.items() if value == positive]
+    prob = (F.element_at(vector_to_array("probability"), F.lit(pos[0] + 1)) if pos
+            else F.lit(0.0))
+    return scored.select(F.col(id_col), F.col(label),
+                         F.element_at(back, F.col("prediction")).cast("int").alias("prediction"),
+                         prob.alias("probability"))
 
 
 def decision_tree(max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DecisionTreeClassifier:

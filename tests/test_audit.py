@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from sparkmill.plans import ci_runs as R
 from sparkmill.plans import workflow_audit as A
 from sparkmill.sources.tables import SCHEMAS
 from tests.audit_reference import audit
@@ -177,3 +178,45 @@ def test_document_profiles_and_levels(docs_parsed):
 def test_snapshot_matches_reference_sql(spark, sf01):
     from tests.oracle import assert_same, duck
     assert_same(A.workflow_file_snapshot(spark, sf01), duck(sf01), A.WORKFLOW_FILE_SNAPSHOT_SQL)
+
+
+def test_summary_and_flag_durations_match_plain_python(spark, sf01):
+    import pandas as pd
+    files = pd.read_parquet(f"{sf01}/workflow_files.parquet")
+    ref = audit(zip(files.repository, files.filename, files.content))
+    per_repo = {}
+    for repo, fname, status, _ in ref["parse"]:
+        row = per_repo.setdefault(repo, [0, 0, 0, 0, 0])
+        row[0] += 1
+        row[1] += status != "ok"
+    for repo, _, _, kind, *_ in ref["report"]:
+        if kind in ("caching", "dependency", "matrix"):
+            per_repo[repo][2 + ["caching", "dependency", "matrix"].index(kind)] += 1
+    got = {r.repository: [r.files, r.problem_files, r.caching_findings, r.dependency_findings,
+                          r.matrix_findings] for r in A.repo_audit_summary(spark, sf01).collect()}
+    assert got == per_repo
+
+    flags = {}
+    for repo, fname, _, _, _, needs, has_matrix, _, uses_cache, _ in ref["profile"]:
+        c, m = flags.get((repo, fname), (False, False))
+        flags[(repo, fname)] = (c or uses_cache, m or has_matrix)
+    for repo, fname, status, _ in ref["parse"]:
+        if status == "ok":
+            flags.setdefault((repo, fname), (False, False))
+    workflows = pd.read_parquet(f"{sf01}/workflows.parquet")
+    runs = R.runs_current_state(spark, sf01).where("status = 'completed' AND conclusion = 'success'") \
+        .select("workflow_id", "duration_seconds").toPandas()
+    per_wf = runs.groupby("workflow_id").duration_seconds.agg(["count", "sum"])
+    want = {}
+    for wid, repo, path in zip(workflows.workflow_id, workflows.repository, workflows.path):
+        key = flags.get((repo, path.rsplit("/", 1)[-1]), (None, None))
+        w = want.setdefault(key, [0, 0, 0.0])
+        w[0] += 1
+        if wid in per_wf.index:
+            w[1] += int(per_wf.loc[wid, "count"])
+            w[2] += float(per_wf.loc[wid, "sum"])
+    got = {(r.has_caching, r.has_matrix): r for r in A.duration_by_workflow_flags(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for key, (n_wf, n_runs, total) in want.items():
+        assert got[key].workflows == n_wf and got[key].runs == n_runs
+        assert (got[key].mean_seconds is None) if n_runs == 0 else got[key].mean_seconds == pytest.approx(total / n_runs)

@@ -101,3 +101,13 @@ def test_predictions_are_consistent(spark, sf01):
     assert bad.count() == 0
     test_rows = M.purchase_feature_vectors(spark, sf01).where("split = 'test'").count()
     assert pred.count() == test_rows
+
+
+def test_single_class_training_still_scores_every_test_row(spark):
+    train = spark.createDataFrame([(i, "train", [float(i), 1.0], 0) for i in range(20)],
+                                  "CustomerID long, split string, features array<double>, Outcome int")
+    test = spark.createDataFrame([(100 + i, "test", [float(i), 1.0], i % 2) for i in range(5)],
+                                 "CustomerID long, split string, features array<double>, Outcome int")
+    labels = ml.label_index(train, "Outcome")
+    pred = ml.fit_classifier(train, test, labels, "Outcome", ml.decision_tree(), positive=1).collect()
+    assert len(pred) == 5 and all(r.prediction == 0 and r.probability == 0.0 for r in pred)

@@ -51,7 +51,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its declared schema."""
+    """Read table ``name`` from ``tables_dir`` with its declared schema.
+
+    Times in these tables are UTC instants and every job reports them as UTC
+    text and UTC calendar days, so the session time zone is pinned to UTC
+    before any plan is built on them.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

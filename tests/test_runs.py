@@ -126,3 +126,22 @@ def test_fork_that_lacks_the_file_is_an_error(spark):
     assert got["up/proj"].error == "file not found" and got["up/proj"].content is None
     assert got["up/proj"].source_repository == "ci-tuning-lab/proj"
     assert got["up/other"].content == "b" and got["up/other"].snapshot_name == "up_other__ci.yml"
+
+
+def test_rank_sum_matches_pair_counting(spark):
+    from sparkmill.plans.ci_trends import rank_sum_test
+    a = [10.0, 12.0, 12.0, 15.0, 30.0]
+    b = [12.0, 14.0, 15.0, 15.0, 40.0, 41.0]
+    rows = [("o/r", "baseline", v) for v in a] + [("o/r", "post", v) for v in b] + [("o/x", "post", 1.0)]
+    df = spark.createDataFrame(rows, "repository string, sample string, seconds double")
+    got = rank_sum_test(df, "repository", "sample", "seconds", "baseline", "post").collect()
+    assert len(got) == 1
+    u = sum(1.0 if y > x else 0.5 if y == x else 0.0 for x in a for y in b)
+    assert got[0].u_statistic == pytest.approx(u) and got[0].effect == pytest.approx(u / 30)
+    assert (got[0].baseline_runs, got[0].post_runs) == (5, 6) and got[0].z > 0
+
+
+@pytest.mark.parametrize("name", ["weekly_build_time_trend", "duration_change_significance"])
+def test_trend_queries_match_reference_sql(spark, sf01, name):
+    from sparkmill.plans import ci_trends as T
+    assert_same(getattr(T, name)(spark, sf01), duck(sf01), getattr(T, name.upper() + "_SQL"))

@@ -205,3 +205,19 @@ def head_rows(df: DataFrame, n: int, order: list, number_as: str = "row_no") ->
     from pyspark.sql import Window
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias(number_as), *df.columns)
+
+
+def group_counts(df: DataFrame, keys: list[str], expected: DataFrame, count_as: str = "count",
+                 total_label: str = "ALL") -> DataFrame:
+    """Rows per group for every expected key (0 when none), then one total row.
+
+    ``expected`` lists the groups to report, so groups without rows still
+    appear; rows of ``df`` outside them are not counted. The total row carries
+    ``total_label`` in every key column.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
+    per = (expected.select(*keys).join(counts, keys, "left")
+           .select(*keys, F.coalesce(F.col(count_as), F.lit(0).cast("long")).alias(count_as)))
+    total = per.agg(F.coalesce(F.sum(count_as), F.lit(0)).cast("long").alias(count_as)).select(
+        *[F.lit(total_label).alias(k) for k in keys], count_as)
+    return per.unionByName(total)

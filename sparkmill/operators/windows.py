@@ -95,3 +95,19 @@ def floored_running_sum(df: DataFrame, keys: list[str], order: str, delta: str,
     low = F.least(F.coalesce(F.col("__prev"), F.lit(0).cast("long")), F.col("__off") + F.col("__m"),
                   F.lit(0).cast("long"))
     return joined.select(*df.columns, (total - low).cast("long").alias(out))
+
+
+def ordered_concat(df: DataFrame, keys: list[str], value: Column, order: list[Column], sep: str,
+                   limit: int | None = None, out: str = "joined") -> DataFrame:
+    """Per group, ``value`` texts in ``order`` joined with ``sep`` (only the first ``limit``).
+
+    With a limit, rows beyond it are dropped by a partial top-N before they are
+    collected, so a group's list never grows past ``limit`` items.
+    """
+    ranked = df.withColumn("__v", value).withColumn(
+        "__pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    if limit is not None:
+        ranked = ranked.where(F.col("__pos") <= limit)
+    return (ranked.groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct("__pos", "__v"))).alias("__items"))
+            .select(*keys, F.array_join(F.col("__items.__v"), sep).alias(out)))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import (date_text, is_yaml_name, listing_order, round1,
                                          successful, text_flags, truncate_text, yes_no)
-from sparkmill.operators.windows import first_n_per_group, rank_in_large_groups
+from sparkmill.operators.profile import group_counts
+from sparkmill.operators.windows import first_n_per_group, ordered_concat, rank_in_large_groups
 from sparkmill.plans.ci_runs import current_runs
 from sparkmill.sources.tables import read_table
 
@@ -138,10 +139,8 @@ def repo_feature_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listed_files(files: DataFrame, n: int = LISTED_FILES) -> DataFrame:
     """Each repository's first ``n`` YAML file names, joined with ', '."""
-    first = first_n_per_group(yaml_files(files).select("repository", "filename"), ["repository"],
-                              [F.col("filename").asc()], n)
-    return first.groupBy("repository").agg(
-        F.array_join(F.sort_array(F.collect_list("filename")), ", ").alias("workflow_files"))
+    return ordered_concat(yaml_files(files), ["repository"], F.col("filename"), [F.col("filename").asc()],
+                          ", ", limit=n, out="workflow_files")
 
 
 def candidate_frame(repos: DataFrame, workflows: DataFrame, runs: DataFrame, files: DataFrame,
@@ -193,14 +192,8 @@ def candidate_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cands = candidate_repos(spark, tables_dir).groupBy("language").agg(
-        F.count(F.lit(1)).alias("candidates"))
     langs = spark.createDataFrame([(lang,) for lang in LANGUAGES], "language string")
-    per = (langs.join(cands, "language", "left")
-           .select("language", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates")))
-    total = per.agg(F.sum("candidates").cast("long").alias("candidates")).select(
-        F.lit("ALL").alias("language"), "candidates")
-    return per.unionByName(total)
+    return group_counts(candidate_repos(spark, tables_dir), ["language"], langs, "candidates")
 
 
 # --- reference SQL (DuckDB, tables registered as views) ---------------------

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import (datetime_text, duration_seconds,
                                          listing_order, one_decimal_text, round1, successful, truncate_text)
+from sparkmill.operators.profile import group_counts
 from sparkmill.operators.windows import first_n_per_group, latest_per_key
 from sparkmill.session import scratch_path
 from sparkmill.sources.csv import read_written_csv, write_csv
@@ -198,14 +199,7 @@ def baseline_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved = resolve_workflows(spark, tables_dir).select("repository", F.col("filename").alias("workflow"))
-    counts = baseline_runs(spark, tables_dir).groupBy("repository", "workflow").agg(
-        F.count(F.lit(1)).alias("runs"))
-    per = (resolved.join(counts, ["repository", "workflow"], "left")
-           .select("repository", "workflow", F.coalesce("runs", F.lit(0).cast("long")).alias("runs")))
-    total = per.agg(F.sum("runs").cast("long").alias("runs")).select(
-        F.lit("ALL").alias("repository"), F.lit("ALL").alias("workflow"),
-        F.coalesce("runs", F.lit(0).cast("long")).alias("runs"))
-    return per.unionByName(total)
+    return group_counts(baseline_runs(spark, tables_dir), ["repository", "workflow"], resolved, "runs")
 
 
 def post_change_frame(current: DataFrame, n: int, name_contains: str | None = None,

@@ -145,3 +145,20 @@ def test_rank_sum_matches_pair_counting(spark):
 def test_trend_queries_match_reference_sql(spark, sf01, name):
     from sparkmill.plans import ci_trends as T
     assert_same(getattr(T, name)(spark, sf01), duck(sf01), getattr(T, name.upper() + "_SQL"))
+
+
+def test_group_counts_keep_zero_groups_and_total(spark):
+    from sparkmill.operators.profile import group_counts
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), ("z",)], "k string")
+    expected = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    got = {r.k: r.n for r in group_counts(rows, ["k"], expected, "n").collect()}
+    assert got == {"a": 2, "b": 1, "c": 0, "ALL": 3}
+
+
+def test_ordered_concat_with_limit(spark):
+    from sparkmill.operators.windows import ordered_concat
+    df = spark.createDataFrame([("r", "c.yml"), ("r", "a.yml"), ("r", "b.yml"), ("s", "x.yml")],
+                               "repository string, filename string")
+    got = {r.repository: r.joined for r in
+           ordered_concat(df, ["repository"], F.col("filename"), [F.col("filename")], ", ", limit=2).collect()}
+    assert got == {"r": "a.yml, b.yml", "s": "x.yml"}

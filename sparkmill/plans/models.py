@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sparkmill.operators import ml
 from sparkmill.plans.purchases import PURCHASES_CLEAN_SQL, purchases_clean
 from sparkmill.session import checkpoint_root
-from sparkmill.sources.tables import PURCHASE_COLUMNS
 
 SEED = 42
 CATEGORICAL = ["Gender", "PurchaseCategory"]

@@ -29,3 +29,10 @@ def test_clean_job_writes_table(spark, sf01, tmp_path):
     out = str(tmp_path)
     assert run_job(spark, "purchases_clean", sf01, out)["rows"] > 0
     assert os.path.isdir(f"{out}/purchases_clean")
+
+
+def test_fork_snapshot_job_stores_found_files(spark, sf01, tmp_path):
+    out = str(tmp_path)
+    run_job(spark, "fork_workflow_snapshot", sf01, out)
+    rows = spark.read.parquet(f"{out}/fork_snapshots").collect()
+    assert rows and all(r.chars == len(r.content) and "__" in r.snapshot_name for r in rows)

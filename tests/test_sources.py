@@ -88,3 +88,11 @@ def test_ci_export_flattens_and_rejects(spark, tmp_path):
     assert runs[10].repository == "o/r" and runs[10].commit_message == 'fix, "quoted"\nline'
     assert (runs[10].updated_at - runs[10].created_at).total_seconds() == pytest.approx(90.5)
     assert runs[12].commit_message is None and runs[12].conclusion is None
+
+
+def test_inline_table_keeps_column_order(spark):
+    from sparkmill.sources.inline import inline_table
+    df = inline_table(spark, {"Name": ["Ann", "Bo"], "Age": [31, 27]})
+    assert df.columns == ["Name", "Age"] and [tuple(r) for r in df.collect()] == [("Ann", 31), ("Bo", 27)]
+    with pytest.raises(ValueError):
+        inline_table(spark, {"a": [1], "b": [1, 2]})

@@ -35,6 +35,20 @@ def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: in
     return ranked.drop("__rn")
 
 
+def capped_selection(df: DataFrame, keys: list[str], order: list[Column], passes: Column,
+                     scan: int, keep: int, rank_as: str | None = None) -> DataFrame:
+    """Per group, look only at the first ``scan`` rows in ``order`` and keep the first ``keep`` that pass.
+
+    A row beyond the first ``scan`` never qualifies, even if it passes and
+    fewer than ``keep`` rows were kept. Both caps are partial top-N filters.
+    """
+    seen = first_n_per_group(df, keys, order, scan, rank_as="__scan_rank").where(passes)
+    kept = first_n_per_group(seen, keys, [F.col("__scan_rank").asc()], keep)
+    if rank_as:
+        return kept.withColumnRenamed("__scan_rank", rank_as)
+    return kept.drop("__scan_rank")
+
+
 def rank_in_large_groups(df: DataFrame, group: str, coarse: Column, coarse_desc: bool,
                          fine: list[Column], rank_as: str) -> DataFrame:
     """Exact 1-based row numbers within ``group`` ordered by ``coarse`` then ``fine``.

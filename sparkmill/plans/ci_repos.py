@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sparkmill.functions.columns import (date_text, is_yaml_name, listing_order, round1,
                                          successful, text_flags, truncate_text, yes_no)
 from sparkmill.operators.profile import group_counts
-from sparkmill.operators.windows import first_n_per_group, ordered_concat, rank_in_large_groups
+from sparkmill.operators.windows import (capped_selection, first_n_per_group, ordered_concat,
+                                         rank_in_large_groups)
 from sparkmill.plans.ci_runs import current_runs
 from sparkmill.sources.tables import read_table
 
@@ -165,12 +166,13 @@ def candidate_frame(repos: DataFrame, workflows: DataFrame, runs: DataFrame, fil
     active = active_repos_frame(top.select("full_name"), workflows_t, None, files_t, run_counts=counts)
     recent = recent_build_time_frame(top.select("full_name"), current_t)
     avg = F.col("avg_build_time_seconds")
-    passing = (top.withColumnRenamed("full_name", "repository")
-               .join(active, "repository").join(recent, "repository")
-               .where(~((avg > 0) & (avg < TRIVIAL_SECONDS))))
+    screened = (top.withColumnRenamed("full_name", "repository")
+                .join(active, "repository", "left").join(recent, "repository", "left"))
+    passes = F.col("workflow_count").isNotNull() & ~((avg > 0) & (avg < TRIVIAL_SECONDS))
     # At most len(languages) * keep rows.
-    kept_rows = first_n_per_group(passing, ["language"], [F.col("language_rank").asc()], keep).collect()
-    kept = spark.createDataFrame(kept_rows, passing.schema)
+    kept_rows = capped_selection(screened, ["language"], [F.col("language_rank").asc()], passes,
+                                 scan, keep).collect()
+    kept = spark.createDataFrame(kept_rows, screened.schema)
     kept_files = files_t.where(F.col("repository").isin([r.repository for r in kept_rows]))
     flags = repo_feature_flags_frame(kept_files)
     listed = listed_files(kept_files)

@@ -162,3 +162,14 @@ def test_ordered_concat_with_limit(spark):
     got = {r.repository: r.joined for r in
            ordered_concat(df, ["repository"], F.col("filename"), [F.col("filename")], ", ", limit=2).collect()}
     assert got == {"r": "a.yml, b.yml", "s": "x.yml"}
+
+
+def test_capped_selection_caps_both_ways(spark):
+    from sparkmill.operators.windows import capped_selection
+    df = spark.createDataFrame([("g", i, i % 2 == 0) for i in range(1, 21)], "g string, r int, ok boolean")
+    got = [r.r for r in capped_selection(df, ["g"], [F.col("r")], F.col("ok"), scan=7, keep=10)
+           .orderBy("r").collect()]
+    assert got == [2, 4, 6]
+    got = [r.r for r in capped_selection(df, ["g"], [F.col("r")], F.col("ok"), scan=20, keep=2)
+           .orderBy("r").collect()]
+    assert got == [2, 4]

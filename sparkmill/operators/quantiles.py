@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+# Largest band of rows that may meet in the single task that picks the exact value.
+MAX_BAND_ROWS = 2_000_000
 
 
 def lower_rank(p: float) -> Callable[[int], int]:
@@ -64,17 +66,41 @@ def order_statistics(df: DataFrame, cols: list[str], p: float,
     for i in live:
         lo, hi = head[f"b{i}"]
         k = rank(head[f"n{i}"])
-        band = (df.select(F.col(cols[i]).alias("v"))
-                .where(F.col("v").between(F.lit(lo), F.lit(hi)))
+        values = df.select(F.col(cols[i]).alias("v"))
+        lo, hi, before = _narrow(values, lo, hi, below[f"c{i}"], k, accuracy)
+        band = (values.where(F.col("v").between(F.lit(lo), F.lit(hi)))
                 .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
                 .withColumn("cum", F.sum("c").over(running)))
-        pick = band.where(F.lit(below[f"c{i}"]) + F.col("cum") >= F.lit(k)).agg(F.min("v").alias("v")).first()
+        pick = band.where(F.lit(before) + F.col("cum") >= F.lit(k)).agg(F.min("v").alias("v")).first()
         if pick is None or pick["v"] is None:
             raise RuntimeError(f"rank {k} of {cols[i]} fell outside its sketch bracket [{lo}, {hi}]")
         out[cols[i]] = pick["v"]
     return out
 
 
+def _narrow(values: DataFrame, lo, hi, below: int, k: int, accuracy: int, rounds: int = 3):
+    """Shrink the bracket [lo, hi] around rank k until at most MAX_BAND_ROWS rows remain in it.
+
+    Each round sketches only the band's rows, so the band shrinks by about
+    ``accuracy / 8`` per round; a band of one repeated value cannot shrink and
+    needs no more, as it groups into a single row.
+    """
+    for _ in range(rounds):
+        in_band = values.where(F.col("v").between(F.lit(lo), F.lit(hi)))
+        n_band = in_band.count()
+        if n_band <= MAX_BAND_ROWS:
+            break
+        local = (k - below) / n_band
+        margin = 4.0 / accuracy
+        br = in_band.agg(F.percentile_approx(
+            "v", [max(0.0, local - margin), min(1.0, local + margin)], accuracy).alias("b")).first()["b"]
+        if (br[0], br[1]) == (lo, hi):
+            break
+        below += in_band.where(F.col("v") < F.lit(br[0])).count()
+        lo, hi = br[0], br[1]
+    return lo, hi, below
+
+
 def order_statistic(df: DataFrame, col: str, p: float,
                     rank: Callable[[int], int] | None = None,
                     accuracy: int = DEFAULT_ACCURACY):

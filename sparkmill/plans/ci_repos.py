@@ -47,11 +47,13 @@ def repo_search_frame(repos: DataFrame, **kw) -> DataFrame:
     """Search hits with their exact rank by stars (then name) within language.
 
     A language can hold a third of all repositories, so the rank is computed in
-    two levels (offsets per star count, then names within a star count) rather
-    than by sorting a whole language in one task.
+    two levels - offsets per (star count, first two name characters), then
+    names within such a slice - rather than by sorting a whole language in one
+    task. The slice key orders exactly like (stars descending, name).
     """
     hits = search_filter(repos, **kw).select("full_name", "language", "stars", "pushed_at")
-    return rank_in_large_groups(hits, "language", F.col("stars"), True,
+    slice_key = F.struct((-F.col("stars")).alias("neg_stars"), F.substring("full_name", 1, 2).alias("prefix"))
+    return rank_in_large_groups(hits, "language", slice_key, False,
                                 [F.col("full_name").asc()], "language_rank")
 
 

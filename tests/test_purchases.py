@@ -147,3 +147,13 @@ def test_schema_overview(spark, sf01):
     assert [r.column_name for r in rows][:2] == ["CustomerID", "Age"]
     assert {r.data_type for r in rows} == {"bigint", "int", "string", "double"}
     assert all(r.column_count == 9 and r.nullable for r in rows)
+
+
+def test_order_statistic_narrows_a_wide_band(spark, monkeypatch):
+    from sparkmill.operators import quantiles
+    monkeypatch.setattr(quantiles, "MAX_BAND_ROWS", 50)
+    xs = [(i * 7919) % 5000 for i in range(5000)] + [1234] * 800
+    df = _values(spark, xs)
+    ordered = sorted(xs)
+    assert quantiles.order_statistic(df, "v", 0.5, lower_rank(0.5), accuracy=30) == ordered[math.ceil(len(xs) / 2) - 1]
+    assert quantiles.order_statistic(df, "v", 0.5, upper_median_rank, accuracy=30) == ordered[len(xs) // 2]

@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.operators.windows import rank_in_large_groups
+
 
 def hash_split(df: DataFrame, key: str, seed: int = 42, train_fraction: float = 0.7,
                out: str = "split") -> DataFrame:
@@ -32,16 +34,21 @@ def hash_split(df: DataFrame, key: str, seed: int = 42, train_fraction: float =
 def frequency_index(df: DataFrame, col: str) -> DataFrame:
     """Number the distinct non-NULL values of ``col`` by descending frequency.
 
-    Ties go to the smaller value (code-point order). One extra row with value
+    Ties go to the smaller value (code-point order); the same order as
+    StringIndexer's frequencyDesc. One extra row with value
     NULL takes the next number; it stands for NULL and for unseen values, and its
     frequency is the number of NULLs. Columns: column_name, value, label_index,
     frequency.
     """
     counts = (df.groupBy(F.col(col).cast("string").alias("value"))
               .agg(F.count(F.lit(1)).alias("frequency")))
-    known = counts.where(F.col("value").isNotNull())
-    order = Window.partitionBy(F.lit(col)).orderBy(F.col("frequency").desc(), F.col("value").asc())
-    indexed = known.withColumn("label_index", (F.row_number().over(order) - 1).cast("int"))
+    known = counts.where(F.col("value").isNotNull()).withColumn("column_name", F.lit(col))
+    # Two-level rank: a column may have very many distinct values, so they are
+    # numbered within (frequency, two-character prefix) slices plus offsets.
+    slice_key = F.struct((-F.col("frequency")).alias("neg_frequency"),
+                         F.substring("value", 1, 2).alias("prefix"))
+    indexed = (rank_in_large_groups(known, "column_name", slice_key, False, [F.col("value").asc()], "rank")
+               .withColumn("label_index", (F.col("rank") - 1).cast("int")))
     extra = (df.agg(F.count_if(F.col(col).isNull()).alias("frequency"),
                     F.count_distinct(F.col(col)).cast("int").alias("label_index"))
              .select(F.lit(None).cast("string").alias("value"), "label_index", "frequency"))

@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects. UTC keeps timestamp text and day boundaries stable;
 # AQE coalesces small shuffles and splits skewed join partitions at run time.
+# The web UI stays off (batch jobs report through their outputs and event logs);
+# pass ``extra={"spark.ui.enabled": "true"}`` to turn it on.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

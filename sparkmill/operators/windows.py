@@ -73,7 +73,8 @@ def rank_in_large_groups(df: DataFrame, group: str, coarse: Column, coarse_desc:
 
 
 def floored_running_sum(df: DataFrame, keys: list[str], order: str, delta: str,
-                        out: str = "balance", chunk: int = 1 << 16) -> DataFrame:
+                        out: str = "balance", chunk: int = 1 << 16,
+                        distinct_on_order: bool = False) -> DataFrame:
     """Running balance per key that starts at 0 and never drops below 0.
 
     With S the running sum of deltas, the floored balance equals
@@ -90,10 +91,22 @@ def floored_running_sum(df: DataFrame, keys: list[str], order: str, delta: str,
       the earlier chunks' minimum and offset + local running minimum.
 
     ``order`` must be an integral column; a key holding many rows spans many
-    chunks, which spread across tasks.
+    chunks, which spread across tasks. Rows with a NULL key or ``order`` are
+    left out. With ``distinct_on_order`` rows repeating
+    a (key, order) pair count once; the de-duplication reuses the chunk
+    partitioning, so the rows are shuffled a single time.
     """
     part = keys + ["__chunk"]
-    rows = df.withColumn("__chunk", F.floor(F.col(order) / F.lit(chunk)))
+    present = F.col(order).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    # Rows without a key or position belong to no sequence; filtering them here
+    # also keeps both uses of the chunked rows identical, so Spark shuffles them once.
+    # Integral division, and a non-nullable expression so no NULL check is inferred.
+    chunk_of = F.coalesce(F.expr(f"`{order}` div {int(chunk)}"), F.lit(0).cast("long"))
+    rows = df.where(present).withColumn("__chunk", chunk_of)
+    if distinct_on_order:
+        rows = rows.repartition(*part).dropDuplicates(part + [order])
     local = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
     rows = rows.withColumn("__s", F.sum(F.col(delta).cast("long")).over(local))

@@ -27,12 +27,12 @@ def move_delta(face: str = "face", bonus: str = "bonus"):
 def walk_balances_frame(moves: DataFrame) -> DataFrame:
     """One row per distinct (walk_id, seq) with its delta and the floored balance after it.
 
-    Repeated rows are dropped on (walk_id, seq), which spreads even a very long
-    walk; the balance is a two-level scan (see ``floored_running_sum``).
+    Repeated (walk_id, seq) rows count once. The balance is a two-level scan
+    over seq chunks (see ``floored_running_sum``), so even a very long walk
+    spreads over tasks, and the moves are shuffled once.
     """
-    distinct = moves.dropDuplicates(["walk_id", "seq"])
-    deltas = distinct.select("walk_id", "seq", move_delta().alias("delta"))
-    return floored_running_sum(deltas, ["walk_id"], "seq", "delta", "balance")
+    deltas = moves.select("walk_id", "seq", move_delta().alias("delta"))
+    return floored_running_sum(deltas, ["walk_id"], "seq", "delta", "balance", distinct_on_order=True)
 
 
 def walk_balances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,3 +157,25 @@ def test_order_statistic_narrows_a_wide_band(spark, monkeypatch):
     ordered = sorted(xs)
     assert quantiles.order_statistic(df, "v", 0.5, lower_rank(0.5), accuracy=30) == ordered[math.ceil(len(xs) / 2) - 1]
     assert quantiles.order_statistic(df, "v", 0.5, upper_median_rank, accuracy=30) == ordered[len(xs) // 2]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)),
+                min_size=0, max_size=300))
+def test_histogram_counts_sum_to_values(spark, xs):
+    df = _values(spark, xs, "double")
+    values = [x for x in xs if x is not None]
+    upper = sum(r.Count for r in histogram_upper_edges(df, "v", 30, "edge").collect())
+    assert upper == (len(values) if values and max(values) > min(values) else 0)
+    dense = sum(r["count"] for r in histogram_dense(df, "v", 20).collect())
+    assert dense == len(values)
+
+
+def test_exact_results_ignore_partitioning(spark, sf01):
+    raw = P.purchases(spark, sf01)
+    cols = ["PurchaseAmount", "TotalPurchases"]
+    base = {c: order_statistic(raw, c, 0.5) for c in cols}
+    for parts in (1, 7):
+        shuffled = raw.repartition(parts)
+        assert {c: order_statistic(shuffled, c, 0.5) for c in cols} == base
+        assert box_stats(shuffled, "TotalPurchases").first() == box_stats(raw, "TotalPurchases").first()

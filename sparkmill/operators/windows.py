@@ -91,10 +91,12 @@ def floored_running_sum(df: DataFrame, keys: list[str], order: str, delta: str,
       the earlier chunks' minimum and offset + local running minimum.
 
     ``order`` must be an integral column; a key holding many rows spans many
-    chunks, which spread across tasks. Rows with a NULL key or ``order`` are
-    left out. With ``distinct_on_order`` rows repeating
-    a (key, order) pair count once; the de-duplication reuses the chunk
-    partitioning, so the rows are shuffled a single time.
+    chunks, which spread across tasks. Chunks are ranges of ``order`` values,
+    so ``chunk`` should cover many rows: the default suits positions that
+    advance by small steps; pass a wider chunk for sparse positions. Rows with
+    a NULL key or ``order`` are left out. With ``distinct_on_order``, rows
+    repeating a (key, order) pair count once; the de-duplication reuses the
+    chunk partitioning, so the rows are shuffled a single time.
     """
     part = keys + ["__chunk"]
     present = F.col(order).isNotNull()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmill.plans.ci_runs import (BASELINE_RUNS_SQL, POST_CHANGE_RUNS_SQL, RUNS_CURRENT_STATE_SQL,
                                      baseline_frame, post_change_frame, runs_current_state,
                                      successful_runs)
+from sparkmill.sources.tables import read_table
 
 
 def weekly_build_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +59,27 @@ def duration_change_significance(spark: SparkSession, tables_dir: str) -> DataFr
     return rank_sum_test(base.unionByName(post), "repository", "sample", "seconds", "baseline", "post")
 
 
+def flaky_workflow_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workflow: runs, runs re-run at least once, and runs whose last attempt
+    ended differently from the first (a run that passes only on re-run flips).
+
+    Attempts are first gathered per run id (spread evenly), then counted per
+    workflow with partial aggregation, so a busy workflow is no single task.
+    """
+    runs = read_table(spark, tables_dir, "runs").select("run_id", "workflow_id", "run_attempt", "conclusion")
+    per_run = runs.groupBy("run_id").agg(
+        F.max("workflow_id").alias("workflow_id"),
+        F.min_by("conclusion", "run_attempt").alias("first_conclusion"),
+        F.max_by("conclusion", "run_attempt").alias("last_conclusion"),
+        F.size(F.collect_set("run_attempt")).alias("attempts"))
+    flipped = ~F.col("first_conclusion").eqNullSafe(F.col("last_conclusion"))
+    return (per_run.groupBy("workflow_id")
+            .agg(F.count(F.lit(1)).alias("runs"),
+                 F.count_if(F.col("attempts") > 1).alias("rerun_runs"),
+                 F.count_if(flipped).alias("flipped_runs"))
+            .withColumn("flip_share", F.col("flipped_runs") / F.col("runs")))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 WEEKLY_BUILD_TIME_TREND_SQL = f"""
@@ -87,3 +109,18 @@ SELECT repository, n1 AS baseline_runs, n2 AS post_runs, u AS u_statistic, u / (
        END AS z
 FROM u
 """
+
+FLAKY_WORKFLOW_RERUNS_SQL = """
+WITH d AS (SELECT DISTINCT run_id, workflow_id, run_attempt, conclusion FROM runs),
+o AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY run_attempt) AS first_rank,
+             row_number() OVER (PARTITION BY run_id ORDER BY run_attempt DESC) AS last_rank,
+             count(*) OVER (PARTITION BY run_id) AS attempts FROM d),
+r AS (SELECT run_id, max(workflow_id) AS workflow_id, max(attempts) AS attempts,
+             max(CASE WHEN first_rank = 1 THEN conclusion END) AS first_conclusion,
+             max(CASE WHEN last_rank = 1 THEN conclusion END) AS last_conclusion
+      FROM o GROUP BY run_id)
+SELECT workflow_id, count(*) AS runs, count(*) FILTER (WHERE attempts > 1) AS rerun_runs,
+       count(*) FILTER (WHERE first_conclusion IS DISTINCT FROM last_conclusion) AS flipped_runs,
+       count(*) FILTER (WHERE first_conclusion IS DISTINCT FROM last_conclusion) / count(*) AS flip_share
+FROM r GROUP BY workflow_id
+"""

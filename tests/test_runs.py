@@ -141,7 +141,8 @@ def test_rank_sum_matches_pair_counting(spark):
     assert (got[0].baseline_runs, got[0].post_runs) == (5, 6) and got[0].z > 0
 
 
-@pytest.mark.parametrize("name", ["weekly_build_time_trend", "duration_change_significance"])
+@pytest.mark.parametrize("name", ["weekly_build_time_trend", "duration_change_significance",
+                                  "flaky_workflow_reruns"])
 def test_trend_queries_match_reference_sql(spark, sf01, name):
     from sparkmill.plans import ci_trends as T
     assert_same(getattr(T, name)(spark, sf01), duck(sf01), getattr(T, name.upper() + "_SQL"))
@@ -173,3 +174,14 @@ def test_capped_selection_caps_both_ways(spark):
     got = [r.r for r in capped_selection(df, ["g"], [F.col("r")], F.col("ok"), scan=20, keep=2)
            .orderBy("r").collect()]
     assert got == [2, 4]
+
+
+def test_flaky_reruns_counts_flips(spark, tmp_path):
+    from sparkmill.plans.ci_trends import flaky_workflow_reruns
+    rows = [_run(1, "o/r", 10, 1, 1, "failure"), _run(1, "o/r", 12, 1, 2, "success"),
+            _run(2, "o/r", 10, 2, 1, "success"), _run(2, "o/r", 10, 2, 1, "success"),
+            _run(3, "o/r", 10, 3, 1, "failure"), _run(3, "o/r", 10, 3, 2, "failure")]
+    spark.createDataFrame(rows, SCHEMAS["runs"]).write.parquet(str(tmp_path / "runs.parquet"))
+    got = flaky_workflow_reruns(spark, str(tmp_path)).first()
+    assert (got.runs, got.rerun_runs, got.flipped_runs) == (3, 2, 1)
+    assert got.flip_share == pytest.approx(1 / 3)

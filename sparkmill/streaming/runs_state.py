@@ -8,9 +8,11 @@ rows come late, and a re-run repeats a run id with a higher attempt number.
   it in the checkpointed state store, so a restart resumes exactly; in update
   mode each micro-batch emits only the runs whose latest attempt changed.
 * ``foreachBatch`` merges those changes into the current-state table and into
-  derived tables. Every table is written as a new version folder ``v=<batch>``
-  computed only from the previous committed version and the batch, so a batch
-  replayed after a failure rewrites the same version with the same rows.
+  derived tables. The current-state table is a base snapshot plus a log of
+  each batch's changed runs, folded into a new base every few batches, so a
+  batch writes only its changes. Every write is a version folder
+  ``v=<batch>`` computed only from versions of earlier batches and the batch
+  itself, so a batch replayed after a failure rewrites the same rows.
 * Daily outcome counts are updated incrementally: a changed run subtracts its
   old row's contribution and adds its new one, so a re-run moves between
   columns and late rows still count, with no watermark dropping them.
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import duration_seconds, successful
+from sparkmill.operators.windows import latest_per_key
 from sparkmill.sources import fs
 from sparkmill.sources.tables import RUN_COLUMNS, SCHEMAS
 
@@ -100,28 +103,64 @@ def figures_of(current: DataFrame) -> DataFrame:
                  F.max("duration_seconds").alias("max_seconds")))
 
 
+def _latest(df: DataFrame) -> DataFrame:
+    return latest_per_key(df, "run_id", "run_attempt").select(*STATE_COLUMNS)
+
+
+def _state_parts(spark: SparkSession, state_table: str, before: int | None = None):
+    """(base version or None, log versions after it) committed before ``before``."""
+    def ok(v):
+        return before is None or v < before
+
+    bases = [v for v in _versions(spark, f"{state_table}/base") if ok(v)]
+    base = bases[-1] if bases else None
+    logs = [v for v in _versions(spark, f"{state_table}/log") if ok(v) and (base is None or v > base)]
+    return base, logs
+
+
+def _state_rows(spark: SparkSession, state_table: str, before: int | None = None) -> DataFrame:
+    """All rows of the newest base snapshot and of the change log entries after it."""
+    base, logs = _state_parts(spark, state_table, before)
+    paths = ([f"{state_table}/base/v={base}"] if base is not None else []) + \
+        [f"{state_table}/log/v={v}" for v in logs]
+    if not paths:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
+
+
 @dataclass
 class CurrentRunsSink:
-    """``foreachBatch`` sink merging latest-attempt changes into versioned tables."""
+    """``foreachBatch`` sink keeping the current-state table and derived tables.
+
+    The current-state table is a base snapshot plus a log of changed runs per
+    batch: a batch writes only its changes (and looks up only its own run ids
+    in the table), and every ``compact_every`` batches the log is folded into a
+    new base. Readers take the latest attempt per run over base and log.
+    """
 
     state_table: str
     daily_table: str | None = None
     figures_table: str | None = None
-    written: dict = field(default_factory=dict)
+    compact_every: int = 10
+    last: dict = field(default_factory=dict)
+    logs: list = field(default_factory=list)
+    pending: list = field(default_factory=list)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        # Spark starts a batch only after committing the previous one, so what
+        # earlier batches superseded can no longer be needed by a replay.
+        self._flush(spark, batch_id)
         updates = updates.withColumn("duration_seconds", duration_seconds("created_at", "updated_at"))
-        prev = read_version(spark, self.state_table, STATE_SCHEMA, before=batch_id)
+        ids = updates.select("run_id")
+        prev = _latest(_state_rows(spark, self.state_table, before=batch_id).join(ids, "run_id", "left_semi"))
         old = prev.join(updates.select("run_id", F.col("run_attempt").alias("__new")), "run_id")
         changed = (updates.join(prev.select("run_id", F.col("run_attempt").alias("__old")), "run_id", "left")
                    .where(F.col("__old").isNull() | (F.col("run_attempt") > F.col("__old")))
                    .select(*STATE_COLUMNS)).persist()
         replaced = old.where(F.col("run_attempt") < F.col("__new")).select(*STATE_COLUMNS).persist()
         try:
-            current = (prev.join(changed.select("run_id"), "run_id", "left_anti")
-                       .unionByName(changed))
-            _write_version(current, self.state_table, batch_id)
+            _write_version(changed, f"{self.state_table}/log", batch_id)
             if self.daily_table:
                 self._update_daily(spark, batch_id, changed, replaced)
             if self.figures_table:
@@ -129,9 +168,14 @@ class CurrentRunsSink:
         finally:
             changed.unpersist()
             replaced.unpersist()
-        for table in (self.state_table, self.daily_table, self.figures_table):
-            if table:
-                self._forget_older(spark, table, batch_id)
+        self.logs.append(batch_id)
+        base, logs = _state_parts(spark, self.state_table, before=batch_id + 1)
+        if len(logs) >= self.compact_every:
+            _write_version(_latest(_state_rows(spark, self.state_table, before=batch_id + 1)),
+                           f"{self.state_table}/base", batch_id)
+            self._supersede(f"{self.state_table}/base", batch_id)
+            self.pending += [(batch_id, f"{self.state_table}/log/v={v}") for v in self.logs]
+            self.logs = []
 
     def _update_daily(self, spark, batch_id, changed, replaced):
         prev = read_version(spark, self.daily_table, DAILY_SCHEMA, before=batch_id)
@@ -141,6 +185,7 @@ class CurrentRunsSink:
                   .agg(*[F.sum(c).cast("long").alias(c) for c in cols])
                   .where(F.col("runs") > 0))
         _write_version(merged, self.daily_table, batch_id)
+        self._supersede(self.daily_table, batch_id)
 
     def _update_figures(self, spark, batch_id, changed, replaced):
         """Keep a count per (repository, duration) of successful runs, with retractions.
@@ -152,39 +197,53 @@ class CurrentRunsSink:
         """
         durations = f"{self.figures_table}/durations"
         prev = read_version(spark, durations, DURATIONS_SCHEMA, before=batch_id)
+
         def signed(rows, sign):
             return (rows.where(successful()).groupBy("repository", "duration_seconds")
                     .agg((F.count(F.lit(1)) * sign).cast("long").alias("n")))
+
         merged = (prev.unionByName(signed(changed, 1)).unionByName(signed(replaced, -1))
                   .groupBy("repository", "duration_seconds").agg(F.sum("n").cast("long").alias("n"))
                   .where(F.col("n") > 0))
         _write_version(merged, durations, batch_id)
-        current = read_version(spark, durations, DURATIONS_SCHEMA)
+        self._supersede(durations, batch_id)
+        current = read_version(spark, durations, DURATIONS_SCHEMA, before=batch_id + 1)
         figures = (current.groupBy("repository")
                    .agg(F.sum("n").cast("long").alias("runs"),
                         (F.sum(F.col("n") * F.col("duration_seconds")) / F.sum("n")).alias("mean_seconds"),
                         F.min("duration_seconds").alias("min_seconds"),
                         F.max("duration_seconds").alias("max_seconds")))
         _write_version(figures, self.figures_table, batch_id)
-        self._forget_older(spark, durations, batch_id)
+        self._supersede(self.figures_table, batch_id)
 
-    def _forget_older(self, spark, table, batch_id):
-        """Remove the version this sink wrote before the one just committed."""
-        earlier = self.written.get(table)
+    def _supersede(self, table, batch_id):
+        """Note that the version this sink wrote before ``batch_id`` may go once a later batch starts."""
+        earlier = self.last.get(table)
         if earlier is not None and earlier != batch_id:
-            fs.delete_tree(spark, f"{table}/v={earlier}")
-        self.written[table] = batch_id
+            self.pending.append((batch_id, f"{table}/v={earlier}"))
+        self.last[table] = batch_id
+
+    def _flush(self, spark, batch_id):
+        """Remove superseded versions this sink wrote, once their batch is committed."""
+        keep = []
+        for tag, path in self.pending:
+            if tag < batch_id:
+                fs.delete_tree(spark, path)
+            else:
+                keep.append((tag, path))
+        self.pending = keep
 
 
 def run_current_state_stream(spark: SparkSession, source: str, checkpoint: str, state_table: str,
                              daily_table: str | None = None, figures_table: str | None = None,
-                             max_files_per_trigger: int | None = None, available_now: bool = True):
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             compact_every: int = 10):
     """Start the stream that keeps the current-state (and optional derived) tables up to date.
 
     With ``available_now`` it processes everything present and stops; otherwise
     it runs until stopped. Returns the StreamingQuery.
     """
-    sink = CurrentRunsSink(state_table, daily_table, figures_table)
+    sink = CurrentRunsSink(state_table, daily_table, figures_table, compact_every)
     writer = (latest_attempts(run_stream(spark, source, max_files_per_trigger)).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -192,7 +251,8 @@ def run_current_state_stream(spark: SparkSession, source: str, checkpoint: str,
 
 
 def read_current_state(spark: SparkSession, state_table: str) -> DataFrame:
-    return read_version(spark, state_table, STATE_SCHEMA).select(*STATE_COLUMNS)
+    """The current-state table: latest attempt per run over the base snapshot and the log."""
+    return _latest(_state_rows(spark, state_table))
 
 
 def read_daily(spark: SparkSession, daily_table: str) -> DataFrame:

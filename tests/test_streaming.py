@@ -53,18 +53,19 @@ def _check(spark, sf01, work):
         assert g.mean_seconds == pytest.approx(w.mean_seconds)
 
 
-def _start(spark, source, work, per_trigger):
+def _start(spark, source, work, per_trigger, compact_every=2):
     q = runs_state.run_current_state_stream(spark, source, f"{work}/checkpoint", f"{work}/current",
                                             daily_table=f"{work}/daily", figures_table=f"{work}/figures",
-                                            max_files_per_trigger=per_trigger)
+                                            max_files_per_trigger=per_trigger, compact_every=compact_every)
     q.awaitTermination()
     assert q.exception() is None
 
 
-def test_many_batches_equal_batch_result(spark, sf01, run_parts, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 100])
+def test_many_batches_equal_batch_result(spark, sf01, run_parts, tmp_path, compact_every):
     folder, _ = run_parts
     work = str(tmp_path / "work")
-    _start(spark, folder, work, per_trigger=1)
+    _start(spark, folder, work, per_trigger=1, compact_every=compact_every)
     _check(spark, sf01, work)
 
 
@@ -95,6 +96,8 @@ def test_replayed_batch_rewrites_the_same_version(spark, tmp_path):
     sink(first, 0)
     sink(second, 1)
     sink(second, 1)
+    assert [(r.run_attempt, r.conclusion) for r in runs_state.read_current_state(spark, f"{work}/current")
+            .collect()] == [(2, "success")]
     day = runs_state.read_daily(spark, f"{work}/daily").collect()
     assert [(r.runs, r.success, r.failure) for r in day] == [(1, 1, 0)]
     fig = runs_state.read_figures(spark, f"{work}/figures").collect()

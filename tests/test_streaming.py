@@ -121,3 +121,25 @@ def test_audit_stream_equals_batch_audit(spark, sf01, tmp_path):
     cols = ["repository", "filename", "finding_pos", "kind", "job", "step_pos", "keyword", "message", "detail"]
     got = _bag(audit_stream.read_findings(spark, str(work / "findings")), cols)
     assert got == _bag(A.workflow_audit(spark, sf01), cols)
+
+
+def test_log_is_folded_into_a_base_and_old_versions_go_later(spark, tmp_path):
+    import datetime as dt
+    work = str(tmp_path / "t")
+    sink = runs_state.CurrentRunsSink(f"{work}/current", compact_every=2)
+    t0 = dt.datetime(2024, 5, 1, 12)
+
+    def batch(run_id, attempt):
+        # Made-up run record for one attempt.
+        return spark.createDataFrame([(run_id, "o/r", 7, "CI", run_id, attempt, "completed", "success", t0,
+                                       t0 + dt.timedelta(seconds=10 * attempt), "main", "push", None)],
+                                     SCHEMAS["runs"])
+
+    sink(batch(1, 1), 0)
+    sink(batch(2, 1), 1)
+    assert sorted(os.listdir(f"{work}/current/base")) == ["v=1"]
+    assert os.path.isdir(f"{work}/current/log/v=0")
+    sink(batch(1, 2), 2)
+    assert not os.path.exists(f"{work}/current/log/v=0")
+    rows = {r.run_id: r.run_attempt for r in runs_state.read_current_state(spark, f"{work}/current").collect()}
+    assert rows == {1: 2, 2: 1}

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import decontaminate, encoding, language_id, ngram_join, packing, quality, secrets, token_store
+from sparkmill.llm import decontaminate, embedding_dedup, encoding, html_text, language_id, ngram_join
+from sparkmill.llm import packing, quality, repeated_text, secrets, token_store
 from sparkmill.llm.stages import materialize
 from sparkmill.session import scratch_path
 from sparkmill.sources.tables import read_table
@@ -77,3 +78,21 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the passages of the benchmark in all documents."""
     return decontaminate.benchmark_passages(read_table(spark, tables_dir, "documents"),
                                             read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings that are linked by cosines of 0.95 or more."""
+    return embedding_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return html_text.extract_text(pages, html_text.fit_pages(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the strings of 100 bytes that an earlier one, or an earlier part, holds."""
+    kept = repeated_text.without_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

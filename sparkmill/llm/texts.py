@@ -24,8 +24,8 @@ _MASK = (1 << 64) - 1
 
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets) of a string column; a null counts as an empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """(bytes, offsets) of a string or binary column; a null counts as an empty text."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     first = int(offsets[0]) if len(offsets) else 0

@@ -187,19 +187,23 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         postings.join(common, "key").withColumn("band", F.explode(F.array(band, band + 1)))
         .groupBy(F.xxhash64("key", "band").alias("key"), "node")
         .agg(F.first("size").alias("size"), F.min("before").alias("before")), "shingle-bands")
+    # What a set has from this key on must suffice for the smallest set under the key.
+    sizes = banded.groupBy("key").agg(F.min("size").alias("smallest"), F.max(F.expr("size - before")).alias("most"))
+    enough = F.expr(f"{100 + percent}L * least(size - before, most) >= {percent}L * (size + smallest)")
+    near = banded.join(sizes, "key").where(enough).select("key", "node", "size", "before")
     # Keys choose their pivots in several orders, so a large group gets several pivots.
     turn = F.xxhash64("node", F.pmod("key", F.lit(PIVOT_ORDERS)))
-    pivots = (banded.groupBy("key").agg(F.min_by(F.struct("node", "size", "before"), turn).alias("pivot"),
-                                        F.min("node").alias("lo"), F.max("node").alias("hi"))
+    pivots = (near.groupBy("key").agg(F.min_by(F.struct("node", "size", "before"), turn).alias("pivot"),
+                                      F.min("node").alias("lo"), F.max("node").alias("hi"))
               .where("lo < hi").select("key", "pivot"))
-    shared = materialize(banded.join(pivots, "key"), "shingle-shared")
+    shared = materialize(near.join(pivots, "key"), "shingle-shared")
 
     members = signatures.where("set_key is not null").groupBy(F.col("set_key").alias("node")).agg(
         F.min("id").alias("id"))
     wanted = shared.select("node").distinct().join(members, "node").select("id")
     sets = materialize(
         docs.join(wanted, "id", "left_semi").select("text")
-        .mapInArrow(_set_bytes(words), "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+        .mapInArrow(_set_bytes(words), "node long, shingles binary"), "shingle-sets")
 
     # If a key is the first shingle that two sets share, what follows it bounds their intersection.
     fits = F.expr(f"{100 + percent}L * least(size - before, other.size - other.before) "

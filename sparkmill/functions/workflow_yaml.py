@@ -24,12 +24,64 @@ PARSED_SCHEMA = (f"repository string, filename string, status string, job_count
                  f"jobs array<{JOB_TYPE}>")
 
 
+# Deeper documents can exhaust the stack of the YAML constructor.
+MAX_DEPTH = 200
+
+# A value that must be shown as text may not unfold to more parts than this.
+MAX_PARTS = 10_000
+
+
+class UnreadableDocument(ValueError):
+    """The document is valid YAML but can't be held or shown."""
+
+
+def _check_depth(text: str) -> None:
+    """Refuse documents nested deeper than ``MAX_DEPTH``, without building them."""
+    # Every level takes a bracket or a further column, so most documents need no closer look.
+    if text.count("[") + text.count("{") + max(map(len, text.splitlines()), default=0) < MAX_DEPTH:
+        return
+    depth = 0
+    for event in yaml.parse(text, Loader=_Loader):
+        if isinstance(event, yaml.CollectionStartEvent):
+            depth += 1
+            if depth > MAX_DEPTH:
+                raise UnreadableDocument(f"nested deeper than {MAX_DEPTH} levels")
+        elif isinstance(event, yaml.CollectionEndEvent):
+            depth -= 1
+
+
+def _words_within(value) -> str:
+    """All keys and plain values within ``value``, a line each; parts shared by aliases appear once."""
+    todo, seen, found = [value], set(), []
+    while todo:
+        part = todo.pop()
+        if not isinstance(part, (dict, list, tuple, set)):
+            found.append(str(part))
+        elif id(part) not in seen:
+            seen.add(id(part))
+            todo += [*part, *part.values()] if isinstance(part, dict) else part
+    return "\n".join(found)
+
+
+def _shown(value) -> str:
+    """``str(value)``, refused if aliases would unfold it beyond ``MAX_PARTS``."""
+    todo, parts = [value], 0
+    while todo:
+        part = todo.pop()
+        parts += 1
+        if parts > MAX_PARTS:
+            raise UnreadableDocument(f"a value unfolds to more than {MAX_PARTS} parts")
+        if isinstance(part, (dict, list, tuple, set)):
+            todo += [*part, *part.values()] if isinstance(part, dict) else part
+    return str(value)
+
+
 def _needs(value) -> list[str]:
     if value is None or value == "" or value == [] or value == {}:
         return []
     if isinstance(value, (list, tuple)):
-        return [str(v) for v in value]
-    return [str(value)]
+        return [_shown(v) for v in value]
+    return [_shown(value)]
 
 
 def _step(pos: int, step) -> dict:
@@ -37,7 +89,7 @@ def _step(pos: int, step) -> dict:
         return {"pos": pos, "is_mapping": False, "name": None, "uses": None, "run": None,
                 "step_text": None}
     text = {k: step[k] if isinstance(step.get(k), str) else None for k in STEP_TEXT_FIELDS}
-    return {"pos": pos, "is_mapping": True, **text, "step_text": str(step)}
+    return {"pos": pos, "is_mapping": True, **text, "step_text": _words_within(step)}
 
 
 def _job(pos: int, name, job) -> dict:
@@ -48,9 +100,9 @@ def _job(pos: int, name, job) -> dict:
     steps = steps if isinstance(steps, list) else []
     runs_on = job["runs-on"] if "runs-on" in job else "unknown"
     return {"pos": pos, "name": str(name), "is_mapping": True,
-            "runs_on": runs_on if isinstance(runs_on, str) else str(runs_on),
+            "runs_on": runs_on if isinstance(runs_on, str) else _shown(runs_on),
             "needs": _needs(job.get("needs")),
-            "strategy_text": str(job.get("strategy", {})),
+            "strategy_text": _words_within(job.get("strategy", {})),
             "steps": [_step(i, s) for i, s in enumerate(steps)]}
 
 
@@ -82,10 +134,11 @@ def parse_workflow(text: str | None) -> dict:
     if text.startswith("\ufeff"):
         text = text[1:]
     try:
+        _check_depth(text)
         doc = yaml.load(text, Loader=_Loader)
     except Exception as exc:  # any failure to read the document is a parse error
         return {"status": "parse_error", "job_count": None,
-                "detail": f"{type(exc).__name__}: {exc}"[:500], "jobs": []}
+                "detail": f"{type(exc).__name__}: {exc}", "jobs": []}
     if not isinstance(doc, dict) or "jobs" not in doc:
         return {"status": "no_jobs", "job_count": None, "detail": "No jobs found", "jobs": []}
     jobs = doc["jobs"]
@@ -95,8 +148,11 @@ def parse_workflow(text: str | None) -> dict:
     problem = _shape_problem(jobs)
     if problem:
         return {"status": "bad_shape", "job_count": None, "detail": problem, "jobs": []}
-    return {"status": "ok", "job_count": len(jobs), "detail": None,
-            "jobs": [_job(i, name, job) for i, (name, job) in enumerate(jobs.items())]}
+    try:
+        found = [_job(i, name, job) for i, (name, job) in enumerate(jobs.items())]
+    except UnreadableDocument as exc:
+        return {"status": "bad_shape", "job_count": None, "detail": str(exc), "jobs": []}
+    return {"status": "ok", "job_count": len(jobs), "detail": None, "jobs": found}
 
 
 def _arrow_schema():

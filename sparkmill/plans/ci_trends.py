@@ -62,6 +62,7 @@ def duration_change_significance(spark: SparkSession, tables_dir: str) -> DataFr
 def flaky_workflow_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per workflow: runs, runs re-run at least once, and runs whose last attempt
     ended differently from the first (a run that passes only on re-run flips).
+    An attempt still in progress has not ended, so it flips nothing.
 
     Attempts are first gathered per run id (spread evenly), then counted per
     workflow with partial aggregation, so a busy workflow is no single task.
@@ -72,7 +73,7 @@ def flaky_workflow_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by("conclusion", "run_attempt").alias("first_conclusion"),
         F.max_by("conclusion", "run_attempt").alias("last_conclusion"),
         F.size(F.collect_set("run_attempt")).alias("attempts"))
-    flipped = ~F.col("first_conclusion").eqNullSafe(F.col("last_conclusion"))
+    flipped = F.col("first_conclusion") != F.col("last_conclusion")
     return (per_run.groupBy("workflow_id")
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_if(F.col("attempts") > 1).alias("rerun_runs"),
@@ -120,7 +121,7 @@ r AS (SELECT run_id, max(workflow_id) AS workflow_id, max(attempts) AS attempts,
              max(CASE WHEN last_rank = 1 THEN conclusion END) AS last_conclusion
       FROM o GROUP BY run_id)
 SELECT workflow_id, count(*) AS runs, count(*) FILTER (WHERE attempts > 1) AS rerun_runs,
-       count(*) FILTER (WHERE first_conclusion IS DISTINCT FROM last_conclusion) AS flipped_runs,
-       count(*) FILTER (WHERE first_conclusion IS DISTINCT FROM last_conclusion) / count(*) AS flip_share
+       count(*) FILTER (WHERE first_conclusion <> last_conclusion) AS flipped_runs,
+       count(*) FILTER (WHERE first_conclusion <> last_conclusion) / count(*) AS flip_share
 FROM r GROUP BY workflow_id
 """

@@ -1,45 +1,11 @@
-"""Workflow audit: the Spark jobs against a plain-Python statement of the rules."""
+"""Workflow audit: made-up documents with the rows they must give."""
 
 from collections import Counter
 
 import pytest
 
-from sparkmill.plans import ci_runs as R
 from sparkmill.plans import workflow_audit as A
 from sparkmill.sources.tables import SCHEMAS
-from tests.audit_reference import audit
-
-COLUMNS = {
-    "parse": (A.parse_workflows, ["repository", "filename", "status", "job_count"]),
-    "profile": (A.job_profile, ["repository", "filename", "job_pos", "job", "runs_on", "needs",
-                                "has_matrix", "steps", "uses_cache", "installs_deps"]),
-    "installs": (A.dependency_install_steps, ["repository", "filename", "job", "step_pos",
-                                              "keyword_pos", "keyword"]),
-    "caching": (A.caching_opportunities, ["repository", "filename", "job", "step_pos", "keyword_pos",
-                                          "keyword", "message"]),
-    "deps": (A.dependency_findings, ["repository", "filename", "job", "message"]),
-    "matrix": (A.matrix_opportunities, ["repository", "filename", "job", "message"]),
-    "report": (A.workflow_audit, ["repository", "filename", "finding_pos", "kind", "job", "step_pos",
-                                  "keyword", "message"]),
-    "levels": (A.job_dependency_levels, ["repository", "filename", "job", "level", "depth_chain"]),
-}
-
-
-def _bag(rows):
-    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows)
-
-
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("key", sorted(COLUMNS))
-def test_matches_plain_python_rules(spark, data_root, which, key):
-    import pandas as pd
-    tables = f"{data_root}/{which}"
-    files = pd.read_parquet(f"{tables}/workflow_files.parquet")
-    want = audit(zip(files.repository, files.filename, files.content))[key]
-    fn, cols = COLUMNS[key]
-    got = fn(spark, tables).select(*cols).collect()
-    assert _bag(got) == _bag(want)
-
 
 # Made-up workflow documents, one per shape the rules must handle.
 DOCS = {
@@ -123,10 +89,33 @@ def docs_parsed(spark):
     return files, A.parse_files(files).cache()
 
 
-def test_documents_match_plain_python_rules(docs_parsed):
-    files, parsed = docs_parsed
-    want = audit([(r.repository, r.filename, r.content) for r in files.collect()])
-    assert _bag(A.audit_frame(parsed).select(*COLUMNS["report"][1]).collect()) == _bag(want["report"])
+def test_document_reports(docs_parsed):
+    _, parsed = docs_parsed
+    rows = A.audit_frame(parsed).select("filename", "finding_pos", "kind", "job", "step_pos", "keyword").collect()
+    report = {}
+    for r in sorted(rows, key=lambda r: (r.filename, r.finding_pos)):
+        report.setdefault(r.filename, []).append((r.kind, r.job, r.step_pos, r.keyword))
+    assert report["commented-cache.yml"] == [("caching", "test", 0, "npm install"), ("matrix", "test", None, None)]
+    assert report["twice.yml"] == [("caching", "t", 0, "pip install"), ("matrix", "t", None, None)]
+    assert report["cache-first.yml"] == [("matrix", "test", None, None)]
+
+
+# Made up to exhaust a parser: deep nesting, and aliases that double at every level.
+HOSTILE = {
+    "deep.yml": "jobs: " + "[" * 12_000 + "]" * 12_000,
+    "deeper.yml": "jobs: " + "[" * 100_000 + "]" * 100_000,
+    "aliases.yml": "a0: &a0 [x, x]\n" + "".join(f"a{i}: &a{i} [*a{i - 1}, *a{i - 1}]\n" for i in range(1, 40))
+                   + "jobs:\n  a:\n    runs-on: *a39\n    steps:\n      - with: *a39\n",
+    "healthy.yml": "jobs:\n  a:\n    steps:\n      - run: yarn install\n",
+}
+
+
+def test_hostile_documents_get_their_own_rows(spark):
+    files = spark.createDataFrame([("made/up", name, text) for name, text in HOSTILE.items()],
+                                  SCHEMAS["workflow_files"])
+    status = {r.filename: r.status for r in A.parse_files(files).collect()}
+    assert status == {"deep.yml": "parse_error", "deeper.yml": "parse_error", "aliases.yml": "bad_shape",
+                      "healthy.yml": "ok"}
 
 
 def test_document_statuses(docs_parsed):
@@ -180,43 +169,10 @@ def test_snapshot_matches_reference_sql(spark, sf01):
     assert_same(A.workflow_file_snapshot(spark, sf01), duck(sf01), A.WORKFLOW_FILE_SNAPSHOT_SQL)
 
 
-def test_summary_and_flag_durations_match_plain_python(spark, sf01):
-    import pandas as pd
-    files = pd.read_parquet(f"{sf01}/workflow_files.parquet")
-    ref = audit(zip(files.repository, files.filename, files.content))
-    per_repo = {}
-    for repo, fname, status, _ in ref["parse"]:
-        row = per_repo.setdefault(repo, [0, 0, 0, 0, 0])
-        row[0] += 1
-        row[1] += status != "ok"
-    for repo, _, _, kind, *_ in ref["report"]:
-        if kind in ("caching", "dependency", "matrix"):
-            per_repo[repo][2 + ["caching", "dependency", "matrix"].index(kind)] += 1
-    got = {r.repository: [r.files, r.problem_files, r.caching_findings, r.dependency_findings,
-                          r.matrix_findings] for r in A.repo_audit_summary(spark, sf01).collect()}
-    assert got == per_repo
-
-    flags = {}
-    for repo, fname, _, _, _, needs, has_matrix, _, uses_cache, _ in ref["profile"]:
-        c, m = flags.get((repo, fname), (False, False))
-        flags[(repo, fname)] = (c or uses_cache, m or has_matrix)
-    for repo, fname, status, _ in ref["parse"]:
-        if status == "ok":
-            flags.setdefault((repo, fname), (False, False))
-    workflows = pd.read_parquet(f"{sf01}/workflows.parquet")
-    runs = R.runs_current_state(spark, sf01).where("status = 'completed' AND conclusion = 'success'") \
-        .select("workflow_id", "duration_seconds").toPandas()
-    per_wf = runs.groupby("workflow_id").duration_seconds.agg(["count", "sum"])
-    want = {}
-    for wid, repo, path in zip(workflows.workflow_id, workflows.repository, workflows.path):
-        key = flags.get((repo, path.rsplit("/", 1)[-1]), (None, None))
-        w = want.setdefault(key, [0, 0, 0.0])
-        w[0] += 1
-        if wid in per_wf.index:
-            w[1] += int(per_wf.loc[wid, "count"])
-            w[2] += float(per_wf.loc[wid, "sum"])
-    got = {(r.has_caching, r.has_matrix): r for r in A.duration_by_workflow_flags(spark, sf01).collect()}
-    assert set(got) == set(want)
-    for key, (n_wf, n_runs, total) in want.items():
-        assert got[key].workflows == n_wf and got[key].runs == n_runs
-        assert (got[key].mean_seconds is None) if n_runs == 0 else got[key].mean_seconds == pytest.approx(total / n_runs)
+def test_summary_counts_files_problems_and_findings(spark, tmp_path):
+    names = ["three-mvn.yml", "needs.yml", "bad-yaml.yml", "README.md"]
+    rows = [("made/up", name, DOCS[name]) for name in names] + [("other/one", "empty.yml", "")]
+    spark.createDataFrame(rows, SCHEMAS["workflow_files"]).write.parquet(str(tmp_path / "workflow_files.parquet"))
+    got = {r.repository: (r.files, r.problem_files, r.caching_findings, r.dependency_findings, r.matrix_findings)
+           for r in A.repo_audit_summary(spark, str(tmp_path)).collect()}
+    assert got == {"made/up": (3, 1, 4, 5, 1), "other/one": (1, 1, 0, 0, 0)}

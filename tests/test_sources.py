@@ -96,3 +96,15 @@ def test_inline_table_keeps_column_order(spark):
     assert df.columns == ["Name", "Age"] and [tuple(r) for r in df.collect()] == [("Ann", 31), ("Bo", 27)]
     with pytest.raises(ValueError):
         inline_table(spark, {"a": [1], "b": [1, 2]})
+
+
+def test_workflow_scan_keeps_underscored_and_empty_files(spark, tmp_path):
+    from sparkmill.sources.workflow_files import scan_workflow_files
+    folder = tmp_path / "owner" / "repo" / ".github" / "workflows"
+    folder.mkdir(parents=True)
+    (tmp_path / "owner" / "plain").mkdir()
+    for name, text in {"_reusable.yml": "jobs: {}\r\n", "empty.yaml": "", "ci.yml": "é", "notes.md": "x"}.items():
+        (folder / name).write_bytes(text.encode())
+    want = {("owner/repo", "_reusable.yml", "jobs: {}\r\n"), ("owner/repo", "empty.yaml", ""), ("owner/repo", "ci.yml", "é")}
+    for root in (str(tmp_path), f"file://{tmp_path}"):
+        assert {tuple(r) for r in scan_workflow_files(spark, root).collect()} == want

@@ -35,6 +35,8 @@ FREQUENCY_CLASSES = 1 << 16
 # A group of texts that share many keys is compared with about so many of its members.
 PIVOT_ORDERS = 16
 
+PARITY_BITS = 512
+
 # Below this threshold two similar sets may share no neighbouring shingles, so
 # frequent ones are index keys by themselves too.
 COMBINE_FROM = 80
@@ -54,12 +56,22 @@ def _set_key(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _parity(shingles: np.ndarray) -> list[int]:
+    """Bits that tell whether each of ``PARITY_BITS`` hash classes has an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their bits differ in places.
+    """
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _signatures(words: int):
     def run(batches):
         for rows, sets in _shingle_sets(batches, words):
             yield pa.record_batch({
                 "id": rows.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_key": pa.array([_set_key(s) for s in sets], pa.int64())})
+                "set_key": pa.array([_set_key(s) for s in sets], pa.int64()),
+                "parity": pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))})
     return run
 
 
@@ -150,11 +162,29 @@ def _verify(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long"))
+def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold.
+
+    Parity bits rule out most of the others, so few texts must be read again.
+    """
+    def side(name):
+        return members.select(F.col("node").alias(name), F.struct("parity", "n_shingles").alias(f"of_{name}"))
+
+    differ = F.aggregate(F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    likely = materialize(
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("of_a.n_shingles") + F.col("of_b.n_shingles")))
+        .select("a", "b"), "shingle-pairs")
+    wanted = materialize(
+        likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(members, "node").select("id"),
+        "shingle-wanted")
+    sets = materialize(docs.join(wanted, "id", "left_semi").select("text")
+                       .mapInArrow(_set_bytes(words), "node long, shingles binary"), "shingle-sets")
+    return materialize(
+        likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+        .select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long"), "shingle-links")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -174,7 +204,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signatures = materialize(
-        docs.mapInArrow(_signatures(words), "id long, n_shingles long, set_key long"), "shingle-signatures")
+        docs.mapInArrow(_signatures(words), "id long, n_shingles long, set_key long, parity array<long>"), "shingle-signatures")
     frequent = frequent_classes(docs, words)
     postings = materialize(
         docs.select("text").mapInArrow(_postings(words, percent, frequent), "key long, node long, size int, before int"),
@@ -198,12 +228,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .where("lo < hi").select("key", "pivot"))
     shared = materialize(near.join(pivots, "key"), "shingle-shared")
 
-    members = signatures.where("set_key is not null").groupBy(F.col("set_key").alias("node")).agg(
-        F.min("id").alias("id"))
-    wanted = shared.select("node").distinct().join(members, "node").select("id")
-    sets = materialize(
-        docs.join(wanted, "id", "left_semi").select("text")
-        .mapInArrow(_set_bytes(words), "node long, shingles binary"), "shingle-sets")
+    members = materialize(
+        signatures.where("set_key is not null").groupBy(F.col("set_key").alias("node"))
+        .agg(F.min(F.struct("id", "n_shingles", "parity")).alias("one")).select("node", "one.*"), "shingle-members")
 
     # If a key is the first shingle that two sets share, what follows it bounds their intersection.
     fits = F.expr(f"{100 + percent}L * least(size - before, other.size - other.before) "
@@ -212,7 +239,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         shared.withColumnRenamed("pivot", "other").where("node != other.node").where(fits)
         .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct(),
         "shingle-pairs")
-    links = materialize(_linked(first, sets, percent), "shingle-links")
+    links = _linked(first, members, docs, words, percent)
 
     # What the pivots have not joined: nodes of different components under one key.
     grouped = connected_components(links)
@@ -225,11 +252,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rest = (open_keys.join(others, "key").where(F.col("component") < F.col("other.component")).where(fits)
             .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    rest = materialize(rest, "shingle-rest")
-    more = materialize(_linked(rest, sets, percent), "shingle-links")
+    more = _linked(rest, members, docs, words, percent)
     grouped = materialize(connected_components(links.unionByName(more)), "shingle-components")
 
-    named = signatures.join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+    named = signatures.drop("parity").join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return named.join(smallest, "component", "left").select(

@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.llm.components import connected_components
@@ -206,27 +206,26 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     signatures = materialize(
         docs.mapInArrow(_signatures(words), "id long, n_shingles long, set_key long, parity array<long>"), "shingle-signatures")
     frequent = frequent_classes(docs, words)
-    postings = materialize(
-        docs.select("text").mapInArrow(_postings(words, percent, frequent), "key long, node long, size int, before int"),
-        "shingle-postings")
-    common = (postings.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .where("lo < hi").select("key"))
+    postings = docs.select("text").mapInArrow(
+        _postings(words, percent, frequent), "key long, node long, size int, before int")
+    # One shuffle by key serves all that follows; windows spill, so a common key needs no memory of its size.
+    of_key, of_band = Window.partitionBy("key"), Window.partitionBy("key", "band")
     # Similar sets have sizes of the same or of neighbouring bands, so they also meet in one band.
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent) * 1.000001))
-    banded = materialize(
-        postings.join(common, "key").withColumn("band", F.explode(F.array(band, band + 1)))
-        .groupBy(F.xxhash64("key", "band").alias("key"), "node")
-        .agg(F.first("size").alias("size"), F.min("before").alias("before")), "shingle-bands")
-    # What a set has from this key on must suffice for the smallest set under the key.
-    sizes = banded.groupBy("key").agg(F.min("size").alias("smallest"), F.max(F.expr("size - before")).alias("most"))
+    banded = (postings.repartition("key").groupBy("key", "node")
+              .agg(F.min("size").alias("size"), F.min("before").alias("before"))
+              .where("key is not null").withColumn("uses", F.count("*").over(of_key)).where("uses > 1")
+              .withColumn("band", F.explode(F.array(band, band + 1))))
+    # What a set has from this key on must suffice for the smallest set in the band.
     enough = F.expr(f"{100 + percent}L * least(size - before, most) >= {percent}L * (size + smallest)")
-    near = banded.join(sizes, "key").where(enough).select("key", "node", "size", "before")
+    near = (banded.withColumn("smallest", F.min("size").over(of_band))
+            .withColumn("most", F.max(F.expr("size - before")).over(of_band)).where(enough))
     # Keys choose their pivots in several orders, so a large group gets several pivots.
     turn = F.xxhash64("node", F.pmod("key", F.lit(PIVOT_ORDERS)))
-    pivots = (near.groupBy("key").agg(F.min_by(F.struct("node", "size", "before"), turn).alias("pivot"),
-                                      F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .where("lo < hi").select("key", "pivot"))
-    shared = materialize(near.join(pivots, "key"), "shingle-shared")
+    shared = materialize(
+        near.withColumn("pivot", F.min(F.struct(turn.alias("turn"), "node", "size", "before")).over(of_band))
+        .withColumn("uses", F.count("*").over(of_band)).where("uses > 1")
+        .select(F.xxhash64("key", "band").alias("key"), "node", "size", "before", "pivot"), "shingle-shared")
 
     members = materialize(
         signatures.where("set_key is not null").groupBy(F.col("set_key").alias("node"))

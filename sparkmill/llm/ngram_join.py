@@ -33,7 +33,7 @@ from sparkmill.llm.texts import scramble, shingle_hashes, slices, word_hashes
 FREQUENCY_CLASSES = 1 << 16
 
 # A group of texts that share many keys is compared with about so many of its members.
-PIVOT_ORDERS = 16
+PIVOT_ORDERS = 4
 
 PARITY_BITS = 512
 

@@ -33,9 +33,9 @@ from sparkmill.llm.texts import scramble, shingle_hashes, slices, word_hashes
 FREQUENCY_CLASSES = 1 << 16
 
 # A group of texts that share many keys is compared with about so many of its members.
-PIVOT_ORDERS = 4
+PIVOT_ORDERS = 16
 
-PARITY_BITS = 512
+PARITY_BITS = 4096
 
 # Below this threshold two similar sets may share no neighbouring shingles, so
 # frequent ones are index keys by themselves too.

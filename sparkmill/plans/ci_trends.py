@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmill.plans.ci_runs import (BASELINE_RUNS_SQL, POST_CHANGE_RUNS_SQL, RUNS_CURRENT_STATE_SQL,
-                                     baseline_frame, post_change_frame, runs_current_state,
-                                     successful_runs)
+from sparkmill.plans.ci_runs import HOUR, RUNS_CURRENT_STATE_SQL, runs_current_state, successful_runs
 from sparkmill.sources.tables import read_table
 
+# The date that parts runs before a change from those after it, unless the caller names one.
+CHANGED_ON = "2024-04-01"
+
 
 def weekly_build_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository and UTC week (starting Monday): successful runs, mean and upper median duration."""
@@ -32,7 +33,7 @@ def rank_sum_test(samples: DataFrame, key: str, group: str, value: str, first: s
     per_value = samples.groupBy(key, value).agg(
         F.count_if(F.col(group) == first).alias("a"), F.count_if(F.col(group) == second).alias("b"))
     before = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    t = F.col("a") + F.col("b")
+    t = (F.col("a") + F.col("b")).cast("double")
     ranked = per_value.withColumn("below", F.coalesce(F.sum(t).over(before), F.lit(0)))
     avg_rank = F.col("below") + (t + 1) / 2.0
     sums = ranked.groupBy(key).agg(
@@ -49,14 +50,18 @@ def rank_sum_test(samples: DataFrame, key: str, group: str, value: str, first: s
                     F.when(var > 0, (u - F.col("n1") * F.col("n2") / 2.0) / F.sqrt(var)).alias("z")))
 
 
-def duration_change_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per repository with both samples: how strongly post-change durations differ from the baseline."""
-    current = runs_current_state(spark, tables_dir)
-    base = baseline_frame(spark, tables_dir, 30, current).select(
-        "repository", F.lit("baseline").alias("sample"), F.col("total_duration_seconds").alias("seconds"))
-    post = post_change_frame(current, 30).select(
-        "repository", F.lit("post").alias("sample"), F.col("total_duration_seconds").alias("seconds"))
-    return rank_sum_test(base.unionByName(post), "repository", "sample", "seconds", "baseline", "post")
+def duration_change_significance(spark: SparkSession, tables_dir: str, changed_on: str = CHANGED_ON) -> DataFrame:
+    """Per repository with runs on both sides of a date: how strongly build durations changed.
+
+    Every successful run of at most an hour counts once: as baseline if it was
+    created before ``changed_on`` (UTC), else as post-change.
+    """
+    runs = successful_runs(runs_current_state(spark, tables_dir)).where(
+        F.col("created_at").isNotNull() & (F.col("duration_seconds") <= HOUR))
+    before = F.col("created_at") < F.lit(changed_on).cast("timestamp")
+    samples = runs.select("repository", F.when(before, "baseline").otherwise("post").alias("sample"),
+                          F.col("duration_seconds").alias("seconds"))
+    return rank_sum_test(samples, "repository", "sample", "seconds", "baseline", "post")
 
 
 def flaky_workflow_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +96,11 @@ GROUP BY ALL
 """
 
 DURATION_CHANGE_SIGNIFICANCE_SQL = f"""
-WITH s AS (SELECT repository, 'baseline' AS sample, total_duration_seconds AS v FROM ({BASELINE_RUNS_SQL}) b
-           UNION ALL
-           SELECT repository, 'post', total_duration_seconds FROM ({POST_CHANGE_RUNS_SQL}) p),
+WITH s AS (SELECT repository, CASE WHEN created_at < '{CHANGED_ON}' THEN 'baseline' ELSE 'post' END AS sample,
+                  duration_seconds AS v
+           FROM ({RUNS_CURRENT_STATE_SQL}) c
+           WHERE status = 'completed' AND conclusion = 'success' AND duration_seconds <= 3600
+             AND created_at IS NOT NULL),
 r AS (SELECT repository, sample, v, rank() OVER (PARTITION BY repository ORDER BY v) AS lo,
              count(*) OVER (PARTITION BY repository, v) AS t FROM s),
 a AS (SELECT repository,

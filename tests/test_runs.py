@@ -141,6 +141,15 @@ def test_rank_sum_matches_pair_counting(spark):
     assert (got[0].baseline_runs, got[0].post_runs) == (5, 6) and got[0].z > 0
 
 
+def test_duration_change_counts_each_run_once(spark, tmp_path):
+    from sparkmill.plans.ci_trends import duration_change_significance
+    runs = [_run(1, "o/r", 10, 0), _run(2, "o/r", 20, 1), _run(2, "o/r", 25, 1, 2), _run(3, "o/r", 30, 2),
+            _run(4, "o/r", 5, 3, 1, "failure"), _run(5, "o/r", 4000, 3), _run(6, "o/other", 10, 0)]
+    spark.createDataFrame(runs, SCHEMAS["runs"]).write.parquet(str(tmp_path / "runs.parquet"))
+    got = duration_change_significance(spark, str(tmp_path), "2024-03-01 01:00:00").collect()
+    assert [(r.repository, r.baseline_runs, r.post_runs, r.u_statistic) for r in got] == [("o/r", 1, 2, 2.0)]
+
+
 @pytest.mark.parametrize("name", ["weekly_build_time_trend", "duration_change_significance",
                                   "flaky_workflow_reruns"])
 def test_trend_queries_match_reference_sql(spark, sf01, name):

@@ -30,10 +30,21 @@ def test_csv_writes_nothing_for_no_rows(spark, tmp_path):
 def test_csv_reader_sets_bad_lines_aside(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text('id,name\n1,"x, y"\nnot-a-number,z\n3,\n', encoding="utf-8")
-    rejects = str(tmp_path / "rejects")
-    rows = csv.read_csv_table(spark, str(path), "id bigint, name string", rejects_path=rejects).collect()
-    assert sorted((r.id, r.name) for r in rows) == [(1, "x, y"), (3, None)]
-    assert [r.record for r in spark.read.parquet(rejects).collect()] == ["not-a-number,z"]
+    table = csv.read_csv_table(spark, str(path), "id bigint, name string")
+    assert sorted((r.id, r.name) for r in table.rows.collect()) == [(1, "x, y"), (3, None)]
+    assert table.rows.count() == len(table.rows.select("name").collect()) == 2
+    assert table.n_rejects == 1 and [r.record for r in table.rejects.collect()] == ["not-a-number,z"]
+
+
+def test_csv_types_come_from_all_values(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text("a,b,c,d,e,f,g.h\n1,1,1.5,2024-01-02 03:04:05,007,,-3\n"
+                    "2,3000000000,NaN,2024-01-02 03:04:05.25,8,,x\n,,,,,,\n", encoding="utf-8")
+    table = csv.read_csv_table(spark, str(path))
+    assert [(n, t) for n, t in table.rows.dtypes] == [
+        ("a", "int"), ("b", "bigint"), ("c", "double"), ("d", "timestamp"), ("e", "string"), ("f", "string"),
+        ("g.h", "string")]
+    assert table.n_rejects == 0 and sorted(r.e for r in table.rows.collect() if r.e) == ["007", "8"]
 
 
 def test_workflow_scan_reads_hidden_folders_and_empty_files(spark, tmp_path):

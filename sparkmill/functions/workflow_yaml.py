@@ -18,7 +18,7 @@ STEP_TEXT_FIELDS = ("name", "uses", "run")
 
 STEP_TYPE = ("struct<pos:int, is_mapping:boolean, name:string, uses:string, run:string, "
              "step_text:string>")
-JOB_TYPE = (f"struct<pos:int, name:string, is_mapping:boolean, runs_on:string, needs:array<string>, "
+JOB_TYPE = (f"struct<pos:int, name:string, label:string, is_mapping:boolean, runs_on:string, needs:array<string>, "
             f"strategy_text:string, steps:array<{STEP_TYPE}>>")
 PARSED_SCHEMA = (f"repository string, filename string, status string, job_count int, detail string, "
                  f"jobs array<{JOB_TYPE}>")
@@ -95,11 +95,13 @@ def _step(pos: int, step) -> dict:
 def _job(pos: int, name, job) -> dict:
     if not isinstance(job, dict):
         return {"pos": pos, "name": str(name), "is_mapping": False, "runs_on": None, "needs": [],
-                "strategy_text": None, "steps": []}
+                "strategy_text": None, "steps": [], "label": str(name)}
     steps = job.get("steps", [])
     steps = steps if isinstance(steps, list) else []
     runs_on = job["runs-on"] if "runs-on" in job else "unknown"
+    shown = job.get("name")
     return {"pos": pos, "name": str(name), "is_mapping": True,
+            "label": shown if isinstance(shown, str) and shown else str(name),
             "runs_on": runs_on if isinstance(runs_on, str) else _shown(runs_on),
             "needs": _needs(job.get("needs")),
             "strategy_text": _words_within(job.get("strategy", {})),
@@ -159,8 +161,8 @@ def _arrow_schema():
     import pyarrow as pa
     step = pa.struct([("pos", pa.int32()), ("is_mapping", pa.bool_()), ("name", pa.string()),
                       ("uses", pa.string()), ("run", pa.string()), ("step_text", pa.string())])
-    job = pa.struct([("pos", pa.int32()), ("name", pa.string()), ("is_mapping", pa.bool_()),
-                     ("runs_on", pa.string()), ("needs", pa.list_(pa.string())),
+    job = pa.struct([("pos", pa.int32()), ("name", pa.string()), ("label", pa.string()),
+                     ("is_mapping", pa.bool_()), ("runs_on", pa.string()), ("needs", pa.list_(pa.string())),
                      ("strategy_text", pa.string()), ("steps", pa.list_(step))])
     return pa.schema([("repository", pa.string()), ("filename", pa.string()),
                       ("status", pa.string()), ("job_count", pa.int32()), ("detail", pa.string()),

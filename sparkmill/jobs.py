@@ -27,6 +27,9 @@ CSV_REPORTS = {
 }
 
 
+# Reports of a bounded number of rows, which readers expect as one file.
+ONE_FILE = {"candidate_repos"}
+
 STREAMS = ["run_state_stream", "workflow_audit_stream"]
 
 
@@ -60,7 +63,7 @@ def run_job(spark: SparkSession, name: str, tables_dir: str, out_dir: str) -> di
     """Run job ``name`` over ``tables_dir``, writing under ``out_dir``; returns a small summary."""
     out = out_dir.rstrip("/")
     if name in CSV_REPORTS:
-        written = write_csv(CSV_REPORTS[name](spark, tables_dir), f"{out}/{name}", single_file=True)
+        written = write_csv(CSV_REPORTS[name](spark, tables_dir), f"{out}/{name}", single_file=name in ONE_FILE)
         return {"job": name, "written": written}
     if name == "purchases_clean":
         clean = purchases.write_clean_table(purchases.purchases_clean(spark, tables_dir), f"{out}/purchases_clean")

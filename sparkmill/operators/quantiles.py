@@ -45,19 +45,23 @@ def order_statistics(df: DataFrame, cols: list[str], p: float,
 
     ``rank`` maps a column's non-NULL count ``n`` to the wanted 1-based rank; it
     must lie within ``n / accuracy`` of ``p * n`` (true for the lower and upper
-    median). A column without values maps to None. One job finds every
-    column's sketch bracket, one counts the values below the brackets, and one
-    small job per column picks the exact value inside its band; only one-row
-    results reach the driver.
+    median). A column without values maps to None. One query finds every
+    column's sketch bracket and number of distinct values. Columns with few of
+    them are settled by one count per value. For the others, one query counts
+    the values below the brackets, and a small one per column picks the exact
+    value inside its band. Only one-row results reach the driver.
     """
     rank = rank or lower_rank(p)
     margin = 4.0 / accuracy
     bounds = [max(0.0, p - margin), min(1.0, p + margin)]
     head = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
                   *[F.percentile_approx(F.col(c), bounds, accuracy).alias(f"b{i}")
-                    for i, c in enumerate(cols)]).first()
-    live = [i for i in range(len(cols)) if head[f"n{i}"]]
-    out = {c: None for c in cols}
+                    for i, c in enumerate(cols)],
+                  *[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+    filled = [i for i in range(len(cols)) if head[f"n{i}"]]
+    few = {cols[i]: rank(head[f"n{i}"]) for i in filled if head[f"d{i}"] <= MAX_BAND_ROWS}
+    out = {c: None for c in cols} | _from_value_counts(df, few)
+    live = [i for i in filled if cols[i] not in few]
     if not live:
         return out
     below = df.agg(*[F.count_if(F.col(cols[i]) < F.lit(head[f"b{i}"][0])).alias(f"c{i}")
@@ -78,6 +82,22 @@ def order_statistics(df: DataFrame, cols: list[str], p: float,
     return out
 
 
+def _from_value_counts(df: DataFrame, ranks: dict[str, int]) -> dict:
+    """The value at each column's 1-based rank, from the number of rows per distinct value."""
+    types, out = dict(df.dtypes), {}
+    running = Window.partitionBy("col").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for kind in dict.fromkeys(types[c] for c in ranks):
+        cols = [c for c in ranks if types[c] == kind]
+        pairs = F.array(*[F.struct(F.lit(c).alias("col"), F.lit(ranks[c]).cast("long").alias("k"), F.col(c).alias("v"))
+                          for c in cols])
+        counts = (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+                  .groupBy("col", "k", "v").agg(F.count(F.lit(1)).alias("c")))
+        picks = (counts.withColumn("cum", F.sum("c").over(running)).where(F.col("cum") >= F.col("k"))
+                 .groupBy("col").agg(F.min("v").alias("v")))
+        out |= {r["col"]: r["v"] for r in picks.collect()}
+    return out
+
+
 def _narrow(values: DataFrame, lo, hi, below: int, k: int, accuracy: int, rounds: int = 3):
     """Shrink the bracket [lo, hi] around rank k until at most MAX_BAND_ROWS rows remain in it.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import ml
 from sparkmill.plans.purchases import PURCHASES_CLEAN_SQL, purchases_clean
-from sparkmill.session import checkpoint_root
+from sparkmill.session import checkpoint_root, scratch_path
 
 SEED = 42
 CATEGORICAL = ["Gender", "PurchaseCategory"]
@@ -43,7 +43,11 @@ def feature_vectors(split: DataFrame) -> DataFrame:
     train = _train(split)
     rows = split.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FEATURES)))
     for c in CATEGORICAL:
-        rows = ml.apply_index(rows, ml.frequency_index(train, c), c, f"{c}_indexed")
+        # Stored, a dictionary has a known size: Spark broadcasts a small one
+        # instead of shuffling all rows on a few category values.
+        index, path = ml.frequency_index(train, c), scratch_path(split.sparkSession, "category_index")
+        index.write.parquet(path)
+        rows = ml.apply_index(rows, split.sparkSession.read.schema(index.schema).parquet(path), c, f"{c}_indexed")
     feats = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES],
                     *[F.col(f"{c}_indexed").cast("double") for c in CATEGORICAL])
     return rows.select("CustomerID", "split", feats.alias("features"), LABEL)

@@ -111,3 +111,10 @@ def test_single_class_training_still_scores_every_test_row(spark):
     labels = ml.label_index(train, "Outcome")
     pred = ml.fit_classifier(train, test, labels, "Outcome", ml.decision_tree(), positive=1).collect()
     assert len(pred) == 5 and all(r.prediction == 0 and r.probability == 0.0 for r in pred)
+
+
+def test_category_values_never_shuffle_the_purchases(spark, sf01):
+    from sparkmill.plans.models import purchase_feature_vectors
+    plan = purchase_feature_vectors(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(Gender" not in plan
+    assert "hashpartitioning(cast(Gender" not in plan

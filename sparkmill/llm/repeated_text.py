@@ -5,8 +5,10 @@ short grams it holds; equal strings have equal anchors. Stretches of text whose
 anchor occurs once in the corpus hold nothing repeated and are left alone. The
 others meet by anchor in shards. Each shard sorts its suffixes by
 Larsson-Sadakane refinement, common prefixes (Kasai) show equal strings, and if
-the stretches of one anchor fill several shards, later ones look their strings
-up in the earlier ones by binary search.
+the stretches of one anchor lie in two shards, the later one looks its strings
+up in the earlier one by binary search. An anchor with very many stretches, as a
+passage has that many texts quote, would outgrow one task: its strings meet by
+the hash of the whole string instead.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from sparkmill.llm.texts import _CODES, scramble, slices
 GRAM = 32
 SHARD_BYTES = 2_000_000
 
+# An anchor with more stretches than this is split by whole strings.
+CROWDED = 1000
+
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     """Runs of neighbouring strings with one anchor: (anchor hash, text, start within it, strings)."""
@@ -52,6 +57,16 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return grams[place[first]].view(np.int64), text[first], first - offsets[text[first]], count
 
 
+def string_hashes(data: np.ndarray, length: int, factor: int) -> np.ndarray:
+    """Hash of each string of ``length`` bytes; odd factors give independent hashes."""
+    hashes, width = _CODES[data], 1
+    while width < length:
+        step = min(width, length - width)
+        hashes = scramble(hashes[:-step] * np.uint64(factor) + hashes[step:])
+        width += step
+    return hashes
+
+
 def suffix_order(data: np.ndarray) -> np.ndarray:
     """Positions of ``data`` in order of their suffixes."""
     n = len(data)
@@ -116,6 +131,13 @@ def _repeated_in_shard(data: np.ndarray, starts: np.ndarray, length: int) -> np.
     return repeated
 
 
+def _string_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start of each string, strings of each stretch, index of each stretch's first string with the total at the end)."""
+    counts = np.diff(offsets) - length + 1
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return np.repeat(offsets[:-1] - ends[:-1], counts) + np.arange(ends[-1]), counts, ends
+
+
 def _search_shards(length: int):
     """For distinct stretches sorted by anchor and place: which of their strings occur earlier."""
     def strings(data, starts):
@@ -133,9 +155,7 @@ def _search_shards(length: int):
                                    "repeated": pa.array([b""] * single.num_rows, pa.binary())})
             for rows, data, offsets in slices([batch.filter(pa.array(~alone))], "bytes", SHARD_BYTES):
                 keys = np.asarray(rows.column(0))
-                counts = np.diff(offsets) - length + 1
-                ends = np.concatenate([[0], np.cumsum(counts)])
-                starts = np.repeat(offsets[:-1] - ends[:-1], counts) + np.arange(ends[-1])
+                starts, counts, ends = _string_starts(offsets, length)
                 key_of = np.repeat(keys, counts)
                 repeated = _repeated_in_shard(data, starts, length)
                 head = np.flatnonzero(key_of == anchor) if anchor is not None else []
@@ -154,6 +174,36 @@ def _search_shards(length: int):
     return run
 
 
+def _single_strings(length: int):
+    """Every string of distinct stretches, named by 128 bits of hash, with its place in the corpus and in its stretch."""
+    def run(batches):
+        for rows, data, offsets in slices(batches, "bytes"):
+            starts, counts, ends = _string_starts(offsets, length)
+            stretch = np.repeat(np.arange(rows.num_rows), counts)
+            at = np.arange(ends[-1]) - ends[stretch]
+            high, low = (string_hashes(data, length, f)[starts].view(np.int64) for f in (0x9FB21C651E98DF25, 0xD6E8FEB86659FD93))
+            of = pa.array(stretch)
+            first = rows.column(2)
+            yield pa.record_batch({
+                "anchor": rows.column(0).take(of), "high": pa.array(high), "low": pa.array(low),
+                "id": first.field(0).take(of), "place": pa.array(np.asarray(first.field(1))[stretch] + at, pa.int32()),
+                "stretch": rows.column(1).take(of), "at": pa.array(at, pa.int32()),
+                "n": pa.array(counts[stretch], pa.int32())})
+    return run
+
+
+def _without_new(batches):
+    """From the strings of each stretch that are new, the bits of those that occur earlier."""
+    for batch in batches:
+        repeated = []
+        for n, new in zip(batch.column(3).to_pylist(), batch.column(4)):
+            bits = np.ones(n, np.uint8)
+            bits[np.asarray(new.values)] = 0
+            repeated.append(np.packbits(bits).tobytes() if bits.any() else b"")
+        yield pa.record_batch({"anchor": batch.column(0), "stretch": batch.column(1), "first": batch.column(2),
+                               "repeated": pa.array(repeated, pa.binary())})
+
+
 def _cut_stretches(length: int):
     """The bytes of the listed runs of each text."""
     def run(batches):
@@ -161,12 +211,12 @@ def _cut_stretches(length: int):
             runs = rows.column(2).flatten()
             counts = np.asarray(pa.compute.list_value_length(rows.column(2)))
             text = np.repeat(np.arange(rows.num_rows), counts)
-            anchor, start, n = (runs.field(i) for i in range(3))
+            anchor, start, n, crowded = (runs.field(i) for i in range(4))
             begin = offsets[text] + np.asarray(start)
             raw = data.tobytes()
             cut = [raw[a:b] for a, b in zip(begin.tolist(), (begin + np.asarray(n) + length - 1).tolist())]
             yield pa.record_batch({"anchor": anchor, "id": rows.column(0).take(pa.array(text)), "start": start, "n": n,
-                                   "bytes": pa.array(cut, pa.binary())})
+                                   "crowded": crowded, "bytes": pa.array(cut, pa.binary())})
     return run
 
 
@@ -227,19 +277,30 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     runs = known.mapInArrow(anchors, "anchor long, id long, start int, n int")
     shared = runs.withColumn("uses", F.count("*").over(Window.partitionBy("anchor"))).where("uses > 1")
     listed = (shared.join(copies, "id", "left_anti").groupBy("id")
-              .agg(F.collect_set(F.struct("anchor", "start", "n")).alias("runs")))
+              .agg(F.collect_set(F.struct("anchor", "start", "n", (F.col("uses") > CROWDED).alias("crowded"))).alias("runs")))
     stretches = materialize(
         known.join(listed, "id").select("id", "text", "runs")
-        .mapInArrow(_cut_stretches(length), "anchor long, id long, start int, n int, bytes binary")
+        .mapInArrow(_cut_stretches(length), "anchor long, id long, start int, n int, crowded boolean, bytes binary")
         .withColumn("stretch", F.xxhash64("bytes")), "text-stretches", {"compression": "zstd"})
 
-    distinct = stretches.groupBy("anchor", "stretch").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.first("bytes").alias("bytes"))
-    found = (distinct.repartition("anchor").sortWithinPartitions("anchor", "first")
-             .select("anchor", "stretch", "first", "bytes")
-             .mapInArrow(_search_shards(length), "anchor long, stretch long, first struct<id:bigint,start:int>, repeated binary"))
-    first = F.struct("id", "start") == F.col("first")
-    pieces = (stretches.select("anchor", "stretch", "id", "start", "n").join(found, ["anchor", "stretch"])
+    def distinct(rows):
+        return rows.groupBy("anchor", "stretch").agg(
+            F.min(F.struct("id", "start")).alias("first"), F.first("bytes").alias("bytes")).select(
+            "anchor", "stretch", "first", "bytes")
+
+    result = "anchor long, stretch long, first struct<id:bigint,start:int>, repeated binary"
+    # Dealt by anchor first, so that one shuffle serves both the grouping and the search.
+    found = (distinct(stretches.where("not crowded").repartition("anchor")).sortWithinPartitions("anchor", "first")
+             .mapInArrow(_search_shards(length), result))
+    # Each string of a crowded anchor is new in one stretch; a stretch without new strings has no row.
+    new = (distinct(stretches.where("crowded"))
+           .mapInArrow(_single_strings(length), "anchor long, high long, low long, id long, place int, stretch long, at int, n int")
+           .groupBy("anchor", "high", "low").agg(F.min(F.struct("id", "place", "stretch", "at", "n")).alias("new"))
+           .groupBy("anchor", "new.stretch", F.struct("new.id", F.expr("new.place - new.at").alias("start")).alias("first"), "new.n")
+           .agg(F.collect_list("new.at").alias("new")).select("anchor", "stretch", "first", "n", "new"))
+    found = found.unionByName(new.mapInArrow(_without_new, result))
+    first = F.coalesce(F.struct("id", "start") == F.col("first"), F.lit(False))
+    pieces = (stretches.select("anchor", "stretch", "id", "start", "n").join(found, ["anchor", "stretch"], "left")
               .where(~first | (F.length("repeated") > 0))
               .select("id", F.struct("start", "n", F.when(first, F.col("repeated")).alias("repeated")).alias("piece"))
               .groupBy("id").agg(F.collect_set("piece").alias("pieces")))

@@ -85,12 +85,50 @@ def test_repeated_strings_are_removed(spark, monkeypatch):
                 gone[k:k + 100] = b"\1" * 100
             seen.add(raw[k:k + 100])
         want[i] = (len(raw), sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(b for b, g in zip(raw, gone) if not g))
-    for shard in (2_000_000, 4000):  # small shards must look strings up in each other
+    # Small shards must look strings up in each other, and crowded anchors are split.
+    for shard, crowded in ((2_000_000, 1000), (4000, 1000), (4000, 2)):
         monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard)
+        monkeypatch.setattr(repeated_text, "CROWDED", crowded)
         got = repeated_text.without_repeats(_docs(spark, rows)).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_a_passage_quoted_by_many_texts_is_not_searched_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    passage, most, search = letters(160), 20, repeated_text._search_shards
+    rows = [letters(150) + passage + letters(150) for _ in range(90)]
+
+    def watched(length):
+        inner = search(length)
+
+        def run(batches):
+            def counted():
+                stretches = {}
+                for batch in batches:
+                    for anchor in batch.column(0).to_pylist():
+                        stretches[anchor] = stretches.get(anchor, 0) + 1
+                        assert stretches[anchor] <= most
+                    yield batch
+            yield from inner(counted())
+        return run
+
+    monkeypatch.setattr(repeated_text, "CROWDED", most, raising=False)
+    monkeypatch.setattr(repeated_text, "_search_shards", watched)
+    seen, want = set(), {}
+    for i, text in enumerate(rows):
+        gone = set()
+        for k in range(len(text) - 99):
+            if text[k:k + 100] in seen:
+                gone.update(range(k, k + 100))
+            seen.add(text[k:k + 100])
+        want[i] = "".join(c for k, c in enumerate(text) if k not in gone).encode()
+    assert {r.doc_id: bytes(r.kept) for r in repeated_text.without_repeats(_docs(spark, rows)).collect()} == want
+
+
 def test_suffix_order_and_common_prefixes():
     rng = np.random.default_rng(2)
     for data in (rng.integers(97, 99, 500).astype(np.uint8), np.full(300, 97, np.uint8)):

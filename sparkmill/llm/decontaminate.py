@@ -1,8 +1,9 @@
 """Finding benchmark passages in texts by SimHash over item-sized windows.
 
 Every benchmark item has a 64-bit SimHash of its word shingles, and so has every
-window of a text that is as long as the item (windows without a single shingle
-of the benchmark can't resemble an item and are skipped). Fingerprints are cut
+window of a text that is as long as the item, or the whole text if it is a
+little shorter (windows without a single shingle of the benchmark can't resemble
+an item and are skipped). Fingerprints are cut
 into blocks; two within the radius differ by few bits in at least one block, so
 a table per block finds all of them. Each candidate is then verified by the
 exact similarity of its shingles, weighted by how often they occur.
@@ -124,9 +125,11 @@ class Matcher:
             held = np.concatenate([[0], np.cumsum(np.isin(np.arange(len(near)), part - low))])
             best = {}
             for group in self.groups:
-                size = group.n_words - group.width + 1
-                if group.width != width or len(near) < size:
+                least = self.threshold * (group.n_words - group.width + 1)
+                if group.width != width or len(near) < least:
                     continue
+                # Only a whole text can be shorter than the item; it is one window.
+                size = min(group.n_words - group.width + 1, len(near))
                 starts = _windows_with(part - low, len(near), size)
                 prints = _fingerprints(votes[starts + size] - votes[starts])
                 close = np.zeros((len(starts), len(group.item_ids)), bool)
@@ -135,14 +138,14 @@ class Matcher:
                 window, item = np.nonzero(close)
                 distance = _DISTANCE[prints[window], group.prints[item]].sum(axis=1, dtype=np.int64)
                 # What a window shares with an item is at most what it shares with the benchmark.
-                enough = (held[starts + size] - held[starts])[window] >= self.threshold * size
+                enough = (held[starts + size] - held[starts])[window] >= least
                 found = (distance <= RADIUS) & enough
                 for w, i in zip(window[found].tolist(), item[found].tolist()):
                     at = int(starts[w])
                     same = _similarity(near[at:at + size], group.shingles[i])
                     key = (group.n_words, i)
                     if same >= self.threshold and same > best.get(key, (0,))[0]:
-                        best[key] = (same, group.item_ids[i], low + at, group.n_words)
+                        best[key] = (same, group.item_ids[i], low + at, size + width - 1)
             for same, item, at, n in best.values():
                 yield text, item, same, at, n
 

@@ -212,6 +212,16 @@ def test_benchmark_passages_are_found_and_clean_texts_kept(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(n), n + 5, n + 6}
 
 
+def test_texts_a_little_shorter_than_an_item_are_found(spark):
+    item = [f"w{k}" for k in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = _docs(spark, [" ".join(item[:28]), " ".join(item[3:]), " ".join(item[:20]), " ".join(item[:3])])
+    found = decontaminate.benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, round(r.similarity, 3), r.first_word, r.n_words) for r in found} == {
+        (0, round(24 / 26, 3), 0, 28), (1, round(23 / 26, 3), 0, 27)}
+    assert {r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()} == {2, 3}
+
+
 # Made-up credentials in the formats that the rules describe.
 SECRETS = ODD + ['token=abc token : "abcdefg" PassWord=\'x.y/z+1=\' secret=token: abcdefgh',
                  "AKIAAKIA" + "B" * 12 + " akia AKIA" + "C" * 16, "0123456789abcdef" * 3 + " é🙂 " + "a" * 24,

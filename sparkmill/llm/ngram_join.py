@@ -177,10 +177,16 @@ def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, p
         .where((100 + percent) * differ <= (100 - percent) * (F.col("of_a.n_shingles") + F.col("of_b.n_shingles")))
         .select("a", "b"), "shingle-pairs")
     wanted = materialize(
-        likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(members, "node").select("id"),
+        likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(members, "node").select("node", "id"),
         "shingle-wanted")
-    sets = materialize(docs.join(wanted, "id", "left_semi").select("text")
-                       .mapInArrow(_set_bytes(words), "node long, shingles binary"), "shingle-sets")
+
+    def read(rows):
+        return rows.select("text").mapInArrow(_set_bytes(words), "node long, shingles binary")
+
+    # Sets that only rows without an id have are found by their key.
+    unnamed = (read(docs.where("id is null")).join(wanted.where("id is null"), "node", "left_semi")
+               .groupBy("node").agg(F.first("shingles").alias("shingles")))
+    sets = materialize(read(docs.join(wanted, "id", "left_semi")).unionByName(unnamed), "shingle-sets")
     return materialize(
         likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -229,7 +235,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     members = materialize(
         signatures.where("set_key is not null").groupBy(F.col("set_key").alias("node"))
-        .agg(F.min(F.struct("id", "n_shingles", "parity")).alias("one")).select("node", "one.*"), "shingle-members")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "n_shingles", "parity")).alias("one"))
+        .select("node", "one.id", "one.n_shingles", "one.parity"), "shingle-members")
 
     # If a key is the first shingle that two sets share, what follows it bounds their intersection.
     fits = F.expr(f"{100 + percent}L * least(size - before, other.size - other.before) "

@@ -56,6 +56,18 @@ def test_shingle_join_finds_all_groups(spark, words, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in range(len(rows))}
 
 
+def test_rows_without_an_id_link_their_copies_and_near_copies(spark):
+    def text(name, *changed):
+        return " ".join(f"new{name}{k}" if k in changed else f"{name}{k}" for k in range(20))
+
+    # Copies with and without an id have a near copy; a text without an id stands between two that differ more.
+    rows = [(None, text("a")), (5, text("a")), (6, text("a")), (3, text("a", 4)),
+            (7, text("b", 1, 2)), (None, text("b")), (None, text("b")), (8, text("b", 11, 12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id) for r in ngram_join.similar_texts(docs, words=1, percent=80).collect())
+    assert got == [(0, 3), (0, 7), (0, 7), (3, 3), (5, 3), (6, 3), (7, 7), (8, 7)]
+
+
 def test_index_keys_of_frequent_shingles_still_meet():
     rng = np.random.default_rng(1)
     often = np.ones(ngram_join.FREQUENCY_CLASSES, bool)

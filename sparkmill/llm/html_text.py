@@ -27,6 +27,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr").split())
 UNSEEN = frozenset("head script style template noscript title svg iframe object canvas".split())
+# What can stand in a head; anything else ends it, as </head> may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 # Words in tag names, classes, ids and roles that name what surrounds an article, and an article itself.
 AROUND = frozenset((
@@ -53,6 +55,8 @@ class _Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS or tag == "body":
+            self.handle_endtag("head")
         if tag in VOID:
             self.block += tag == "hr"
             if tag == "br":
@@ -89,6 +93,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end("head")
         if not self.unseen and not data.isspace():
             self.texts.append((self.open[-1][1], self.block, data, self.links > 0))
         elif not self.unseen and self.texts and self.texts[-1][1] == self.block:

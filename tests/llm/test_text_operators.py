@@ -305,6 +305,12 @@ def test_main_text_of_pages(spark, sf01):
     assert got[1] == got[2] == "" and got[3].endswith("more\nLast")
 
 
+@pytest.mark.parametrize("body", ["<body><p>Some text.</p></body>", "<p>Some text.</p>", "Some text.", "<img src=x>Some text."])
+def test_a_head_ends_where_the_body_begins(body):
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{body}</html>"
+    assert html_text.main_text(page, None) == "Some text."
+
+
 def test_empty_tables(spark):
     docs, none = _docs(spark, ODD).limit(0), spark.createDataFrame([], "item_id long, text string")
     definition = encoding.read_tokenizer("byte_bpe_50k.json")

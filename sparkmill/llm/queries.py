@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.llm import decontaminate, embedding_dedup, encoding, html_text, language_id, ngram_join
-from sparkmill.llm import packing, quality, repeated_passages, repeated_text, secrets, token_store
+from sparkmill.llm import packing, quality, ranked_search, repeated_passages, repeated_text, secrets, token_store
 from sparkmill.llm.stages import materialize
 from sparkmill.session import scratch_path
 from sparkmill.sources.tables import read_table
@@ -102,3 +102,8 @@ def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFram
     """Remove from every document the runs of 13 words that an earlier document holds."""
     kept = repeated_passages.without_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 20 documents that share the most telling terms with each item of the benchmark."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -79,11 +79,12 @@ def byte_run_hashes(data: np.ndarray, starts: np.ndarray, codes: np.ndarray = _C
     return scramble(np.add.reduceat(codes[data] * up[:len(data)], starts) * down[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True,
+                separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, index of each text's first word with the total at the end)."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -91,7 +92,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    codes = np.where(SEPARATOR, np.uint64(0), _CODES[ASCII_LOWER] if lower else _CODES)
+    codes = np.where(separator, np.uint64(0), _CODES[ASCII_LOWER] if lower else _CODES)
     return byte_run_hashes(data, starts, codes), np.searchsorted(starts, offsets)
 
 

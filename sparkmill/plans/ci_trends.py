@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmill.operators.running import best_cut
 from sparkmill.plans.ci_runs import HOUR, RUNS_CURRENT_STATE_SQL, runs_current_state, successful_runs
 from sparkmill.sources.tables import read_table
 
@@ -86,8 +87,31 @@ def flaky_workflow_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("flip_share", F.col("flipped_runs") / F.col("runs")))
 
 
+def build_time_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workflow with 20 successful runs or more: where its build time shifted most, and by how much."""
+    ok = successful_runs(runs_current_state(spark, tables_dir))
+    return best_cut(ok, "workflow_id", "created_at", "run_id", "duration_seconds").select(
+        "workflow_id", F.col("n").alias("runs"), F.col("n_before").cast("long").alias("runs_before"), "changed_at",
+        "mean_before", "mean_after", "explained")
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
+BUILD_TIME_CHANGE_POINTS_SQL = f"""
+WITH s AS (SELECT workflow_id, created_at, run_id, duration_seconds AS v FROM ({RUNS_CURRENT_STATE_SQL}) c
+           WHERE status = 'completed' AND conclusion = 'success'),
+p AS (SELECT *, count(*) OVER before AS n1, sum(v) OVER before AS s1, sum(v * v) OVER before AS q1,
+             count(*) OVER whole AS n, sum(v) OVER whole AS s, sum(v * v) OVER whole AS q
+      FROM s WINDOW whole AS (PARTITION BY workflow_id),
+                    before AS (PARTITION BY workflow_id ORDER BY created_at, run_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+e AS (SELECT *, 1 - ((q1 - s1 * s1 / n1) + (q - q1 - (s - s1) * (s - s1) / (n - n1))) / (q - s * s / n) AS explained
+      FROM p WHERE n1 >= 10 AND n - n1 >= 10 AND q * n > s * s)
+SELECT workflow_id, n AS runs, n1 AS runs_before, created_at AS changed_at, s1 / n1 AS mean_before,
+       (s - s1) / (n - n1) AS mean_after, explained
+FROM e QUALIFY row_number() OVER (PARTITION BY workflow_id ORDER BY round(explained, 9) DESC, n1) = 1
+"""
+
 WEEKLY_BUILD_TIME_TREND_SQL = f"""
 SELECT repository, CAST(date_trunc('week', created_at) AS DATE) AS week_start, count(*) AS runs,
        avg(duration_seconds) AS mean_seconds, -quantile_disc(-duration_seconds, 0.5) AS median_seconds

@@ -7,6 +7,8 @@ later as a native Spark expression over these rows.
 
 from __future__ import annotations
 
+import hashlib
+
 import yaml
 
 try:
@@ -19,7 +21,7 @@ STEP_TEXT_FIELDS = ("name", "uses", "run")
 STEP_TYPE = ("struct<pos:int, is_mapping:boolean, name:string, uses:string, run:string, "
              "step_text:string>")
 JOB_TYPE = (f"struct<pos:int, name:string, label:string, is_mapping:boolean, runs_on:string, needs:array<string>, "
-            f"strategy_text:string, steps:array<{STEP_TYPE}>>")
+            f"strategy_text:string, steps:array<{STEP_TYPE}>, fingerprint:string>")
 PARSED_SCHEMA = (f"repository string, filename string, status string, job_count int, detail string, "
                  f"jobs array<{JOB_TYPE}>")
 
@@ -30,6 +32,11 @@ MAX_DEPTH = 200
 # A value that must be shown as text may not unfold to more parts than this.
 MAX_PARTS = 10_000
 
+# Merge keys (<<) copy the entries of other mappings, and copies may be copied again:
+# a document may not grow by more entries than this.
+MAX_MERGED = 100_000
+MERGE_TAG = "tag:yaml.org,2002:merge"
+
 
 class UnreadableDocument(ValueError):
     """The document is valid YAML but can't be held or shown."""
@@ -50,6 +57,75 @@ def _check_depth(text: str) -> None:
             depth -= 1
 
 
+def _check_merges(root: yaml.Node) -> None:
+    """Refuse documents whose merge keys copy too many entries, judged on the nodes before anything is copied."""
+    sizes: dict[int, int] = {}
+
+    def entries(node: yaml.Node) -> int:
+        """How many entries a mapping has, those it merges included."""
+        if isinstance(node, yaml.SequenceNode):
+            return sum(map(entries, node.value))
+        if not isinstance(node, yaml.MappingNode):
+            return 0
+        if id(node) not in sizes:
+            sizes[id(node)] = 0  # for a mapping that merges itself
+            sizes[id(node)] = sum(entries(value) if key.tag == MERGE_TAG else 1 for key, value in node.value)
+        return sizes[id(node)]
+
+    todo, seen, total = [root], set(), 0
+    while todo:
+        node = todo.pop()
+        if id(node) in seen or isinstance(node, yaml.ScalarNode):
+            continue
+        seen.add(id(node))
+        if isinstance(node, yaml.MappingNode):
+            if any(key.tag == MERGE_TAG for key, _ in node.value):
+                total += entries(node)
+                if total > MAX_MERGED:
+                    raise UnreadableDocument(f"merge keys copy more than {MAX_MERGED} entries")
+            todo += [part for pair in node.value for part in pair]
+        else:
+            todo += node.value
+
+
+def _read(text: str):
+    """Build the document, once it is known to stay within bounds."""
+    _check_depth(text)
+    loader = _Loader(text)
+    try:
+        root = loader.get_single_node()
+        if root is None:
+            return None
+        _check_merges(root)
+        return loader.construct_document(root)
+    finally:
+        loader.dispose()
+
+
+def fingerprint(value) -> str:
+    """A hash of nested data that ignores the order of keys but not that of list items.
+
+    Numbers, texts, truth values and times of different kinds differ, as ``1``
+    and ``"1"`` do. A part that aliases share is hashed once.
+    """
+    known: dict[int, str] = {}
+
+    def of(part) -> str:
+        if not isinstance(part, (dict, list, tuple, set)):
+            return f"{type(part).__name__}:{part!r}"
+        if id(part) not in known:
+            known[id(part)] = "itself"  # for data that holds itself
+            if isinstance(part, dict):
+                inner = sorted(f"{of(k)}={of(v)}" for k, v in part.items())
+            else:
+                inner = sorted(map(of, part)) if isinstance(part, set) else list(map(of, part))
+            shown = f"{'map' if isinstance(part, dict) else 'list'}{len(inner)}" + "".join(f"|{len(x)}:{x}" for x in inner)
+            known[id(part)] = hashlib.sha256(shown.encode("utf-8", "surrogatepass")).hexdigest()
+        return known[id(part)]
+
+    return hashlib.sha256(of(value).encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def _words_within(value) -> str:
     """All keys and plain values within ``value``, a line each; parts shared by aliases appear once."""
     todo, seen, found = [value], set(), []
@@ -95,7 +171,7 @@ def _step(pos: int, step) -> dict:
 def _job(pos: int, name, job) -> dict:
     if not isinstance(job, dict):
         return {"pos": pos, "name": str(name), "is_mapping": False, "runs_on": None, "needs": [],
-                "strategy_text": None, "steps": [], "label": str(name)}
+                "strategy_text": None, "steps": [], "label": str(name), "fingerprint": None}
     steps = job.get("steps", [])
     steps = steps if isinstance(steps, list) else []
     runs_on = job["runs-on"] if "runs-on" in job else "unknown"
@@ -105,7 +181,8 @@ def _job(pos: int, name, job) -> dict:
             "runs_on": runs_on if isinstance(runs_on, str) else _shown(runs_on),
             "needs": _needs(job.get("needs")),
             "strategy_text": _words_within(job.get("strategy", {})),
-            "steps": [_step(i, s) for i, s in enumerate(steps)]}
+            "steps": [_step(i, s) for i, s in enumerate(steps)],
+            "fingerprint": fingerprint(job)}
 
 
 def _shape_problem(jobs: dict) -> str | None:
@@ -136,8 +213,7 @@ def parse_workflow(text: str | None) -> dict:
     if text.startswith("\ufeff"):
         text = text[1:]
     try:
-        _check_depth(text)
-        doc = yaml.load(text, Loader=_Loader)
+        doc = _read(text)
     except Exception as exc:  # any failure to read the document is a parse error
         return {"status": "parse_error", "job_count": None,
                 "detail": f"{type(exc).__name__}: {exc}", "jobs": []}
@@ -163,7 +239,7 @@ def _arrow_schema():
                       ("uses", pa.string()), ("run", pa.string()), ("step_text", pa.string())])
     job = pa.struct([("pos", pa.int32()), ("name", pa.string()), ("label", pa.string()),
                      ("is_mapping", pa.bool_()), ("runs_on", pa.string()), ("needs", pa.list_(pa.string())),
-                     ("strategy_text", pa.string()), ("steps", pa.list_(step))])
+                     ("strategy_text", pa.string()), ("steps", pa.list_(step)), ("fingerprint", pa.string())])
     return pa.schema([("repository", pa.string()), ("filename", pa.string()),
                       ("status", pa.string()), ("job_count", pa.int32()), ("detail", pa.string()),
                       ("jobs", pa.list_(job))])

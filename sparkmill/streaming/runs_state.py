@@ -3,41 +3,44 @@
 Run records arrive in any order and batching: pages overlap (exact repeats),
 rows come late, and a re-run repeats a run id with a higher attempt number.
 
-* A streaming aggregation keeps, per run id, the record with the largest
-  attempt seen so far (``max`` over a struct led by run_attempt). Spark holds
-  it in the checkpointed state store, so a restart resumes exactly; in update
-  mode each micro-batch emits only the runs whose latest attempt changed.
-* ``foreachBatch`` merges those changes into the current-state table and into
-  derived tables. The current-state table is a base snapshot plus a log of
-  each batch's changed runs, folded into a new base every few batches, so a
-  batch writes only its changes. Every write is a version folder
-  ``v=<batch>`` computed only from versions of earlier batches and the batch
-  itself, so a batch replayed after a failure rewrites the same rows.
-* Daily outcome counts are updated incrementally: a changed run subtracts its
-  old row's contribution and adds its new one, so a re-run moves between
-  columns and late rows still count, with no watermark dropping them.
-* Per-repository duration figures (count, mean, min, max) come from a table
-  of counts per (repository, duration) updated the same way, so a superseded
-  attempt is retracted exactly, even from the minimum and maximum.
+The stream itself keeps no state. Each batch is merged into the current-state
+table, which holds the latest attempt of every run in buckets of neighbouring
+run ids. Ids grow with time, so a batch touches the newest buckets and the few
+that late records and re-runs fall in, however long the history is. A merged row
+remembers the batch that changed it and what it replaced. Two derived tables
+follow from these changes alone:
+
+* outcome counts per repository and day: a changed run takes its old row back
+  and adds its new one, so late rows and re-runs count where they belong;
+* counts per repository and duration, from which the count, mean, minimum and
+  maximum of successful runs are read exactly.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.columns import duration_seconds, successful
 from sparkmill.operators.windows import latest_per_key
 from sparkmill.sources import fs
 from sparkmill.sources.tables import RUN_COLUMNS, SCHEMAS
+from sparkmill.streaming.bucket_tables import BucketTable, read_bucket_table
+
+# So many neighbouring run ids share a bucket of the current-state table.
+IDS_PER_BUCKET = 1_000_000
+
+# Repositories are dealt to so many buckets of the duration counts.
+REPOSITORY_BUCKETS = 64
 
 STATE_COLUMNS = RUN_COLUMNS + ["duration_seconds"]
-STATE_SCHEMA = SCHEMAS["runs"] + ", duration_seconds double"
-DAILY_SCHEMA = ("repository string, day date, runs bigint, success bigint, failure bigint, "
-                "other bigint, unfinished bigint")
-FIGURES_SCHEMA = "repository string, runs bigint, mean_seconds double, min_seconds double, max_seconds double"
+COUNTED = ["repository", "created_at", "status", "conclusion", "duration_seconds"]
+STATE_SCHEMA = (SCHEMAS["runs"] + ", duration_seconds double, changed_by bigint, replaced struct<repository:string,"
+                "created_at:timestamp,status:string,conclusion:string,duration_seconds:double>")
+DAILY_COUNTS = ["runs", "success", "failure", "other", "unfinished"]
+DAILY_SCHEMA = "repository string, day date, " + ", ".join(f"{c} bigint" for c in DAILY_COUNTS)
 DURATIONS_SCHEMA = "repository string, duration_seconds double, n bigint"
 
 
@@ -52,48 +55,46 @@ def run_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(folder)
 
 
-def latest_attempts(stream: DataFrame) -> DataFrame:
-    """Stateful aggregation: per run id, the record of its largest attempt seen so far."""
-    rest = [c for c in RUN_COLUMNS if c not in ("run_id", "run_attempt")]
-    agg = stream.groupBy("run_id").agg(F.max(F.struct("run_attempt", *rest)).alias("r"))
-    return agg.select("run_id", "r.run_attempt", *[F.col(f"r.{c}").alias(c) for c in rest])
-
-
-# --- versioned tables ----------------------------------------------------------
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in fs.child_dirs(spark, table):
-        if name.startswith("v=") and fs.exists(spark, f"{table}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
+def merge_attempts(batch: int):
+    """How run records join the rows of their buckets: a later attempt replaces an earlier one."""
+    def merge(current: DataFrame, records: DataFrame) -> DataFrame:
+        latest = latest_per_key(records.select(*RUN_COLUMNS), "run_id", "run_attempt").withColumn(
+            "duration_seconds", duration_seconds("created_at", "updated_at"))
+        old, new = current.alias("old"), latest.alias("new")
+        newer = F.col("old.run_id").isNull() | (F.col("new.run_attempt") > F.col("old.run_attempt"))
+        take = F.coalesce(F.col("new.run_id").isNotNull() & newer, F.lit(False))
+        replaced = F.when(F.col("old.run_id").isNotNull(), F.struct(*[F.col(f"old.{c}") for c in COUNTED]))
+        return old.join(new, F.col("old.run_id") == F.col("new.run_id"), "full").select(
+            *[F.when(take, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in STATE_COLUMNS],
+            F.when(take, F.lit(batch)).otherwise(F.col("old.changed_by")).cast("long").alias("changed_by"),
+            F.when(take, replaced).otherwise(F.col("old.replaced")).alias("replaced"))
+    return merge
 
-def read_version(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest committed version of ``table`` (older than ``before`` if given), or no rows."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={versions[-1]}")
 
+def signed_changes(state: DataFrame, batch: int) -> DataFrame:
+    """What a batch adds to (``sign`` 1) and takes from (-1) all figures that are counted over current runs."""
+    changed = state.where(F.col("changed_by") == batch)
+    added = changed.select(F.lit(1).alias("sign"), *COUNTED)
+    return added.unionByName(changed.where("replaced is not null").select(F.lit(-1).alias("sign"), "replaced.*"))
 
-def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 
-
-def outcome_class(conclusion: str = "conclusion"):
+def outcome_class(conclusion: str = "conclusion") -> Column:
     c = F.col(conclusion)
     return (F.when(c.isNull(), F.lit("unfinished")).when(c == "success", F.lit("success"))
             .when(c == "failure", F.lit("failure")).otherwise(F.lit("other")))
 
 
-def _daily_deltas(rows: DataFrame, sign: int) -> DataFrame:
-    cls = outcome_class()
-    return rows.select(
-        "repository", F.to_date("created_at").alias("day"),
-        F.lit(sign).cast("long").alias("runs"),
-        *[F.when(cls == k, F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(k)
-          for k in ("success", "failure", "other", "unfinished")])
+def _merge_daily(current: DataFrame, changes: DataFrame) -> DataFrame:
+    counted = changes.select("repository", "day", F.col("sign").cast("long").alias("runs"), *[
+        F.when(outcome_class() == c, F.col("sign")).otherwise(0).cast("long").alias(c) for c in DAILY_COUNTS[1:]])
+    return (current.unionByName(counted).groupBy("repository", "day")
+            .agg(*[F.sum(c).alias(c) for c in DAILY_COUNTS]).where("runs > 0"))
+
+
+def _merge_durations(current: DataFrame, changes: DataFrame) -> DataFrame:
+    counted = changes.select("repository", "duration_seconds", F.col("sign").cast("long").alias("n"))
+    return (current.unionByName(counted).groupBy("repository", "duration_seconds")
+            .agg(F.sum("n").alias("n")).where("n > 0"))
 
 
 def figures_of(current: DataFrame) -> DataFrame:
@@ -103,161 +104,62 @@ def figures_of(current: DataFrame) -> DataFrame:
                  F.max("duration_seconds").alias("max_seconds")))
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    return latest_per_key(df, "run_id", "run_attempt").select(*STATE_COLUMNS)
-
-
-def _state_parts(spark: SparkSession, state_table: str, before: int | None = None):
-    """(base version or None, log versions after it) committed before ``before``."""
-    def ok(v):
-        return before is None or v < before
-
-    bases = [v for v in _versions(spark, f"{state_table}/base") if ok(v)]
-    base = bases[-1] if bases else None
-    logs = [v for v in _versions(spark, f"{state_table}/log") if ok(v) and (base is None or v > base)]
-    return base, logs
-
-
-def _state_rows(spark: SparkSession, state_table: str, before: int | None = None) -> DataFrame:
-    """All rows of the newest base snapshot and of the change log entries after it."""
-    base, logs = _state_parts(spark, state_table, before)
-    paths = ([f"{state_table}/base/v={base}"] if base is not None else []) + \
-        [f"{state_table}/log/v={v}" for v in logs]
-    if not paths:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
-
-
 @dataclass
 class CurrentRunsSink:
-    """``foreachBatch`` sink keeping the current-state table and derived tables.
-
-    The current-state table is a base snapshot plus a log of changed runs per
-    batch: a batch writes only its changes (and looks up only its own run ids
-    in the table), and every ``compact_every`` batches the log is folded into a
-    new base. Readers take the latest attempt per run over base and log.
-    """
+    """``foreachBatch`` sink that keeps the current-state table and, where named, the derived ones."""
 
     state_table: str
     daily_table: str | None = None
     figures_table: str | None = None
-    compact_every: int = 10
-    last: dict = field(default_factory=dict)
-    logs: list = field(default_factory=list)
-    pending: list = field(default_factory=list)
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        # Spark starts a batch only after committing the previous one, so what
-        # earlier batches superseded can no longer be needed by a replay.
-        self._flush(spark, batch_id)
-        updates = updates.withColumn("duration_seconds", duration_seconds("created_at", "updated_at"))
-        ids = updates.select("run_id")
-        prev = _latest(_state_rows(spark, self.state_table, before=batch_id).join(ids, "run_id", "left_semi"))
-        old = prev.join(updates.select("run_id", F.col("run_attempt").alias("__new")), "run_id")
-        changed = (updates.join(prev.select("run_id", F.col("run_attempt").alias("__old")), "run_id", "left")
-                   .where(F.col("__old").isNull() | (F.col("run_attempt") > F.col("__old")))
-                   .select(*STATE_COLUMNS)).persist()
-        replaced = old.where(F.col("run_attempt") < F.col("__new")).select(*STATE_COLUMNS).persist()
-        try:
-            _write_version(changed, f"{self.state_table}/log", batch_id)
-            if self.daily_table:
-                self._update_daily(spark, batch_id, changed, replaced)
-            if self.figures_table:
-                self._update_figures(spark, batch_id, changed, replaced)
-        finally:
-            changed.unpersist()
-            replaced.unpersist()
-        self.logs.append(batch_id)
-        base, logs = _state_parts(spark, self.state_table, before=batch_id + 1)
-        if len(logs) >= self.compact_every:
-            _write_version(_latest(_state_rows(spark, self.state_table, before=batch_id + 1)),
-                           f"{self.state_table}/base", batch_id)
-            self._supersede(f"{self.state_table}/base", batch_id)
-            self.pending += [(batch_id, f"{self.state_table}/log/v={v}") for v in self.logs]
-            self.logs = []
-
-    def _update_daily(self, spark, batch_id, changed, replaced):
-        prev = read_version(spark, self.daily_table, DAILY_SCHEMA, before=batch_id)
-        deltas = _daily_deltas(changed, 1).unionByName(_daily_deltas(replaced, -1))
-        cols = ["runs", "success", "failure", "other", "unfinished"]
-        merged = (prev.unionByName(deltas).groupBy("repository", "day")
-                  .agg(*[F.sum(c).cast("long").alias(c) for c in cols])
-                  .where(F.col("runs") > 0))
-        _write_version(merged, self.daily_table, batch_id)
-        self._supersede(self.daily_table, batch_id)
-
-    def _update_figures(self, spark, batch_id, changed, replaced):
-        """Keep a count per (repository, duration) of successful runs, with retractions.
-
-        Durations are whole seconds, so the table stays small however many runs
-        arrive; count, mean, min and max per repository are read off it exactly
-        (min and max cannot be retracted from a running aggregate, but can from
-        these counts).
-        """
-        durations = f"{self.figures_table}/durations"
-        prev = read_version(spark, durations, DURATIONS_SCHEMA, before=batch_id)
-
-        def signed(rows, sign):
-            return (rows.where(successful()).groupBy("repository", "duration_seconds")
-                    .agg((F.count(F.lit(1)) * sign).cast("long").alias("n")))
-
-        merged = (prev.unionByName(signed(changed, 1)).unionByName(signed(replaced, -1))
-                  .groupBy("repository", "duration_seconds").agg(F.sum("n").cast("long").alias("n"))
-                  .where(F.col("n") > 0))
-        _write_version(merged, durations, batch_id)
-        self._supersede(durations, batch_id)
-        current = read_version(spark, durations, DURATIONS_SCHEMA, before=batch_id + 1)
-        figures = (current.groupBy("repository")
-                   .agg(F.sum("n").cast("long").alias("runs"),
-                        (F.sum(F.col("n") * F.col("duration_seconds")) / F.sum("n")).alias("mean_seconds"),
-                        F.min("duration_seconds").alias("min_seconds"),
-                        F.max("duration_seconds").alias("max_seconds")))
-        _write_version(figures, self.figures_table, batch_id)
-        self._supersede(self.figures_table, batch_id)
-
-    def _supersede(self, table, batch_id):
-        """Note that the version this sink wrote before ``batch_id`` may go once a later batch starts."""
-        earlier = self.last.get(table)
-        if earlier is not None and earlier != batch_id:
-            self.pending.append((batch_id, f"{table}/v={earlier}"))
-        self.last[table] = batch_id
-
-    def _flush(self, spark, batch_id):
-        """Remove superseded versions this sink wrote, once their batch is committed."""
-        keep = []
-        for tag, path in self.pending:
-            if tag < batch_id:
-                fs.delete_tree(spark, path)
-            else:
-                keep.append((tag, path))
-        self.pending = keep
+
+    def __post_init__(self):
+        self._state = self._daily = self._durations = None
+
+    def _open(self) -> None:
+        self._state = BucketTable(self.state_table, STATE_SCHEMA, F.floor(F.col("run_id") / IDS_PER_BUCKET))
+        if self.daily_table:
+            self._daily = BucketTable(self.daily_table, DAILY_SCHEMA, F.year("day") * 100 + F.month("day"))
+        if self.figures_table:
+            self._durations = BucketTable(self.figures_table, DURATIONS_SCHEMA,
+                                          F.pmod(F.xxhash64("repository"), F.lit(REPOSITORY_BUCKETS)))
+
+    def __call__(self, records: DataFrame, batch: int) -> None:
+        if self._state is None:
+            self._open()
+        changes = signed_changes(self._state.update(records, batch, merge_attempts(batch)), batch)
+        if self._daily:
+            self._daily.update(changes.withColumn("day", F.to_date("created_at")), batch, _merge_daily)
+        if self._durations:
+            self._durations.update(changes.where(successful()), batch, _merge_durations)
 
 
 def run_current_state_stream(spark: SparkSession, source: str, checkpoint: str, state_table: str,
                              daily_table: str | None = None, figures_table: str | None = None,
-                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                             compact_every: int = 10):
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that keeps the current-state (and optional derived) tables up to date.
 
     With ``available_now`` it processes everything present and stops; otherwise
     it runs until stopped. Returns the StreamingQuery.
     """
-    sink = CurrentRunsSink(state_table, daily_table, figures_table, compact_every)
-    writer = (latest_attempts(run_stream(spark, source, max_files_per_trigger)).writeStream
-              .outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink))
+    sink = CurrentRunsSink(state_table, daily_table, figures_table)
+    writer = (run_stream(spark, source, max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_current_state(spark: SparkSession, state_table: str) -> DataFrame:
-    """The current-state table: latest attempt per run over the base snapshot and the log."""
-    return _latest(_state_rows(spark, state_table))
+    """The latest attempt of every run."""
+    return read_bucket_table(spark, state_table, STATE_SCHEMA).select(*STATE_COLUMNS)
 
 
 def read_daily(spark: SparkSession, daily_table: str) -> DataFrame:
-    return read_version(spark, daily_table, DAILY_SCHEMA)
+    """Per repository and day: runs and how they ended."""
+    return read_bucket_table(spark, daily_table, DAILY_SCHEMA)
 
 
 def read_figures(spark: SparkSession, figures_table: str) -> DataFrame:
-    return read_version(spark, figures_table, FIGURES_SCHEMA)
+    """Per repository: count, mean, least and largest duration of successful runs."""
+    return (read_bucket_table(spark, figures_table, DURATIONS_SCHEMA).groupBy("repository")
+            .agg(F.sum("n").alias("runs"), (F.sum(F.col("n") * F.col("duration_seconds")) / F.sum("n")).alias("mean_seconds"),
+                 F.min("duration_seconds").alias("min_seconds"), F.max("duration_seconds").alias("max_seconds")))

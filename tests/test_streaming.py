@@ -53,19 +53,20 @@ def _check(spark, sf01, work):
         assert g.mean_seconds == pytest.approx(w.mean_seconds)
 
 
-def _start(spark, source, work, per_trigger, compact_every=2):
+def _start(spark, source, work, per_trigger):
     q = runs_state.run_current_state_stream(spark, source, f"{work}/checkpoint", f"{work}/current",
                                             daily_table=f"{work}/daily", figures_table=f"{work}/figures",
-                                            max_files_per_trigger=per_trigger, compact_every=compact_every)
+                                            max_files_per_trigger=per_trigger)
     q.awaitTermination()
     assert q.exception() is None
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_many_batches_equal_batch_result(spark, sf01, run_parts, tmp_path, compact_every):
+@pytest.mark.parametrize("ids_per_bucket", [20_000, 1_000_000])
+def test_many_batches_equal_batch_result(spark, sf01, run_parts, tmp_path, monkeypatch, ids_per_bucket):
+    monkeypatch.setattr(runs_state, "IDS_PER_BUCKET", ids_per_bucket)
     folder, _ = run_parts
     work = str(tmp_path / "work")
-    _start(spark, folder, work, per_trigger=1, compact_every=compact_every)
+    _start(spark, folder, work, per_trigger=1)
     _check(spark, sf01, work)
 
 
@@ -123,23 +124,43 @@ def test_audit_stream_equals_batch_audit(spark, sf01, tmp_path):
     assert got == _bag(A.workflow_audit(spark, sf01), cols)
 
 
-def test_log_is_folded_into_a_base_and_old_versions_go_later(spark, tmp_path):
+def test_a_batch_writes_only_its_buckets_and_old_versions_go_later(spark, tmp_path, monkeypatch):
     import datetime as dt
+    monkeypatch.setattr(runs_state, "IDS_PER_BUCKET", 100)
     work = str(tmp_path / "t")
-    sink = runs_state.CurrentRunsSink(f"{work}/current", compact_every=2)
+    sink = runs_state.CurrentRunsSink(f"{work}/current", f"{work}/daily", f"{work}/figures")
     t0 = dt.datetime(2024, 5, 1, 12)
 
-    def batch(run_id, attempt):
-        # Made-up run record for one attempt.
+    def batch(*attempts):
+        # Made-up run records, one for each (run id, attempt).
         return spark.createDataFrame([(run_id, "o/r", 7, "CI", run_id, attempt, "completed", "success", t0,
-                                       t0 + dt.timedelta(seconds=10 * attempt), "main", "push", None)],
-                                     SCHEMAS["runs"])
-
-    sink(batch(1, 1), 0)
-    sink(batch(2, 1), 1)
-    assert sorted(os.listdir(f"{work}/current/base")) == ["v=1"]
-    assert os.path.isdir(f"{work}/current/log/v=0")
-    sink(batch(1, 2), 2)
-    assert not os.path.exists(f"{work}/current/log/v=0")
+                                       t0 + dt.timedelta(seconds=10 * attempt), "main", "push", None)
+                                      for run_id, attempt in attempts], SCHEMAS["runs"])
+
+    def versions():
+        return {(v, b) for v in os.listdir(f"{work}/current") for b in os.listdir(f"{work}/current/{v}")
+                if b.startswith("bucket=")}
+
+    sink(batch((1, 1), (150, 1), (250, 1)), 0)
+    sink(batch((1, 2), (2, 1), (1, 2)), 1)
+    # Batch 1 could still run again, so what it replaced is there until batch 2 starts.
+    assert versions() == {("v=0", "bucket=0"), ("v=0", "bucket=1"), ("v=0", "bucket=2"), ("v=1", "bucket=0")}
+    sink(batch((250, 1), (150, 3)), 2)
+    assert versions() == {("v=0", "bucket=1"), ("v=0", "bucket=2"), ("v=1", "bucket=0"), ("v=2", "bucket=1"), ("v=2", "bucket=2")}
+    sink(batch((2, 1)), 3)
+    assert not os.path.exists(f"{work}/current/v=0")
     rows = {r.run_id: r.run_attempt for r in runs_state.read_current_state(spark, f"{work}/current").collect()}
-    assert rows == {1: 2, 2: 1}
+    assert rows == {1: 2, 2: 1, 150: 3, 250: 1}
+    figures = runs_state.read_figures(spark, f"{work}/figures").collect()
+    assert [(r.runs, r.mean_seconds, r.min_seconds, r.max_seconds) for r in figures] == [(4, 17.5, 10.0, 30.0)]
+    assert [(r.runs, r.success) for r in runs_state.read_daily(spark, f"{work}/daily").collect()] == [(4, 4)]
+
+
+def test_a_new_writer_takes_over_a_table(spark, tmp_path):
+    import datetime as dt
+    work, t0 = str(tmp_path / "t"), dt.datetime(2024, 5, 1, 12)
+    for number, attempt in enumerate((1, 3, 2)):
+        # Made-up records of one run; every batch has a writer of its own, as after a restart.
+        runs_state.CurrentRunsSink(f"{work}/current")(spark.createDataFrame(
+            [(5, "o/r", 7, "CI", 5, attempt, "completed", "failure", t0, t0, None, "push", None)], SCHEMAS["runs"]), number)
+    assert [r.run_attempt for r in runs_state.read_current_state(spark, f"{work}/current").collect()] == [3]

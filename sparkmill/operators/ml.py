@@ -13,6 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmill.operators.windows import rank_in_large_groups
 
@@ -160,3 +161,41 @@ def regression_metrics(pred: DataFrame, actual: str, predicted: str) -> DataFram
     return agg.select("n", "mse", F.sqrt("mse").alias("rmse"),
                       F.when((F.col("n") > 0) & (F.col("vp") > 0),
                              F.lit(1.0) - F.col("mse") / F.col("vp")).alias("r2"))
+
+
+def feature_columns(df: DataFrame, exclude: list[str]) -> tuple[list[str], list[str]]:
+    """(number columns, text columns) of ``df`` in table order, without those in ``exclude``.
+
+    Truth values count as numbers. Columns of other kinds, such as times and
+    nested data, can't serve as features and raise an error: exclude them or
+    turn them into numbers first.
+    """
+    numbers, texts = [], []
+    for field in df.schema.fields:
+        if field.name in exclude:
+            continue
+        if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+            numbers.append(field.name)
+        elif isinstance(field.dataType, T.StringType):
+            texts.append(field.name)
+        else:
+            raise ValueError(f"column {field.name!r} is {field.dataType.simpleString()}, neither number nor text")
+    return numbers, texts
+
+
+def column_importance(train: DataFrame, test: DataFrame, names: list[str], labels: DataFrame, label: str, estimator,
+                      positive=1, id_col: str = "CustomerID") -> list[tuple[str, float | None, float | None]]:
+    """(name, area with all features, area without this one) for each entry of ``features``.
+
+    The model is fitted once with all features and once without each, always on
+    the same rows, which should be stored: every fit reads them again. Areas are
+    exact ROC areas over the test rows, None if these lack a class.
+    """
+    def area(left_out: int = -1) -> float | None:
+        kept = F.filter("features", lambda _, i: i != left_out)
+        scored = fit_classifier(train.withColumn("features", kept), test.withColumn("features", kept), labels, label,
+                                estimator, positive, id_col)
+        return roc_auc(scored, label, "probability", positive)
+
+    full = area()
+    return [(name, full, area(i)) for i, name in enumerate(names)]

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import ml
-from sparkmill.plans.purchases import PURCHASES_CLEAN_SQL, purchases_clean
-from sparkmill.session import checkpoint_root, scratch_path
+from sparkmill.plans.purchases import PURCHASES_CLEAN_SQL, clean_purchases, cleaned_purchases
+from sparkmill.session import scratch_path
+from sparkmill.sources.tables import table_path
 
 SEED = 42
 CATEGORICAL = ["Gender", "PurchaseCategory"]
@@ -21,7 +22,7 @@ LABEL = "Outcome"
 
 
 def purchases_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.hash_split(purchases_clean(spark, tables_dir), "CustomerID", SEED, 0.7)
+    return ml.hash_split(cleaned_purchases(spark, tables_dir), "CustomerID", SEED, 0.7)
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -38,31 +39,37 @@ def outcome_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.label_index(_train(purchases_split(spark, tables_dir)), LABEL)
 
 
-def feature_vectors(split: DataFrame) -> DataFrame:
-    """Numeric features in table order, then the category indexes, as array<double>."""
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder once and read it from there, however often it is used."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def feature_vectors(split: DataFrame, numbers: list[str] = NUMERIC_FEATURES, texts: list[str] = CATEGORICAL) -> DataFrame:
+    """Number features, then the indexes of text features, as array<double>; rows that lack a number are left out.
+
+    ``split`` is read once for each text column and once more, so it should be stored.
+    """
     train = _train(split)
-    rows = split.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FEATURES)))
-    for c in CATEGORICAL:
+    rows = split.dropna(subset=numbers) if numbers else split
+    for c in texts:
         # Stored, a dictionary has a known size: Spark broadcasts a small one
         # instead of shuffling all rows on a few category values.
-        index, path = ml.frequency_index(train, c), scratch_path(split.sparkSession, "category_index")
-        index.write.parquet(path)
-        rows = ml.apply_index(rows, split.sparkSession.read.schema(index.schema).parquet(path), c, f"{c}_indexed")
-    feats = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES],
-                    *[F.col(f"{c}_indexed").cast("double") for c in CATEGORICAL])
+        rows = ml.apply_index(rows, _stored(ml.frequency_index(train, c), "category_index"), c, f"{c}_indexed")
+    feats = F.array(*[F.col(c).cast("double") for c in numbers],
+                    *[F.col(f"{c}_indexed").cast("double") for c in texts])
     return rows.select("CustomerID", "split", feats.alias("features"), LABEL)
 
 
 def purchase_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_vectors(purchases_split(spark, tables_dir))
+    return feature_vectors(_stored(purchases_split(spark, tables_dir), "purchases_split"))
 
 
 def _classify(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
-    split = purchases_split(spark, tables_dir)
-    # Fitting scans its input many times; write the vectors once to the shared
-    # checkpoint folder so every pass reads them instead of recomputing the lineage.
-    checkpoint_root(spark)
-    vectors = feature_vectors(split).checkpoint(eager=True)
+    # The raw table is cleaned once; fitting scans its input many times, so the vectors are stored too.
+    split = _stored(purchases_split(spark, tables_dir), "purchases_split")
+    vectors = _stored(feature_vectors(split), "feature_vectors")
     labels = ml.label_index(_train(split), LABEL)
     train = vectors.where(F.col("split") == "train")
     test = vectors.where(F.col("split") == "test")
@@ -82,13 +89,30 @@ def outcome_logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def outcome_logistic_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pred = outcome_logistic_predictions(spark, tables_dir)
-    pred = pred.cache()
+    pred = _stored(outcome_logistic_predictions(spark, tables_dir), "predictions")
     summary = ml.classification_summary(pred, LABEL)
     auc = ml.roc_auc(pred, LABEL, "probability", positive=1)
     return summary.withColumn("roc_auc", F.lit(auc).cast("double"))
 
 
+def outcome_column_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the classifier's held-out ROC area drops without each column.
+
+    Features are all columns of the table as stored, except the customer number
+    and the label; a column added to the export takes part by itself.
+    """
+    raw = spark.read.parquet(table_path(tables_dir, "purchases"))
+    numbers, texts = ml.feature_columns(raw, ["CustomerID", LABEL])
+    split = _stored(ml.hash_split(clean_purchases(raw), "CustomerID", SEED, 0.7), "purchases_split")
+    vectors = _stored(feature_vectors(split, numbers, texts), "feature_vectors")
+    labels = _stored(ml.label_index(_train(split), LABEL), "labels")
+    rows = ml.column_importance(_train(vectors), vectors.where(F.col("split") == "test"), numbers + texts, labels, LABEL,
+                                ml.logistic_regression(max_iter=10, reg=0.01))
+    return spark.createDataFrame(
+        [(name, full, without, None if full is None or without is None else full - without) for name, full, without in rows],
+        "column_name string, full_auc double, auc_without double, auc_drop double")
+
+
 def amount_income_line(split: DataFrame) -> DataFrame:
     return ml.least_squares_line(_train(split), "AnnualIncome", "PurchaseAmount")
 

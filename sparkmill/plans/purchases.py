@@ -17,7 +17,8 @@ from sparkmill.operators.profile import (box_stats, describe_columns, head_rows,
                                          histogram_upper_edges, pearson_corr, summary_stats,
                                          table_overview)
 from sparkmill.operators.quantiles import approx_quantiles
-from sparkmill.sources.tables import PURCHASE_COLUMNS, read_table
+from sparkmill.sources import fs
+from sparkmill.sources.tables import PURCHASE_COLUMNS, SCHEMAS, read_table
 
 IMPUTED_COLUMNS = ["SpendingScore", "TotalPurchases"]
 REQUIRED_COLUMNS = ["Age", "AnnualIncome", "PurchaseAmount"]
@@ -72,39 +73,52 @@ def purchases_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_purchases(purchases(spark, tables_dir))
 
 
+def cleaned_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table that later jobs start from.
+
+    If the cleaning job has stored it beside the raw table (``purchases_clean``
+    in ``tables_dir``), it is read from there and nothing is cleaned again. Run
+    that job anew when the raw table changes.
+    """
+    stored = f"{tables_dir.rstrip('/')}/purchases_clean"
+    if fs.exists(spark, f"{stored}/_SUCCESS"):
+        return spark.read.schema(SCHEMAS["purchases"]).parquet(stored)
+    return purchases_clean(spark, tables_dir)
+
+
 def purchases_rows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before and after cleaning; imputation never removes rows, so one pass suffices."""
     return rows_removed(purchases(spark, tables_dir), keep_condition(REQUIRED_COLUMNS, 0))
 
 
 def purchase_amount_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary_stats(purchases_clean(spark, tables_dir), "PurchaseAmount")
+    return summary_stats(cleaned_purchases(spark, tables_dir), "PurchaseAmount")
 
 
 def purchase_amount_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
-    return histogram_upper_edges(purchases_clean(spark, tables_dir), "PurchaseAmount", bins,
+    return histogram_upper_edges(cleaned_purchases(spark, tables_dir), "PurchaseAmount", bins,
                                  label="PurchaseAmount_Bin_Upper")
 
 
 def total_purchases_quartiles(spark: SparkSession, tables_dir: str,
                               accuracy: int = 1000) -> DataFrame:
     """Sketch quartiles of TotalPurchases; no row when there is no value."""
-    q = approx_quantiles(purchases_clean(spark, tables_dir), "TotalPurchases",
+    q = approx_quantiles(cleaned_purchases(spark, tables_dir), "TotalPurchases",
                          [0.25, 0.5, 0.75], accuracy, ["Q1", "Q2", "Q3"])
     return q.where(F.col("n") > 0).select(*[F.col(c).cast("int").alias(c) for c in ("Q1", "Q2", "Q3")])
 
 
 def total_purchases_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return box_stats(purchases_clean(spark, tables_dir), "TotalPurchases")
+    return box_stats(cleaned_purchases(spark, tables_dir), "TotalPurchases")
 
 
 def amount_score_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pearson_corr(purchases_clean(spark, tables_dir), "PurchaseAmount", "SpendingScore",
+    return pearson_corr(cleaned_purchases(spark, tables_dir), "PurchaseAmount", "SpendingScore",
                         nulls="zero")
 
 
 def amount_score_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchases_clean(spark, tables_dir).select("PurchaseAmount", "SpendingScore")
+    return cleaned_purchases(spark, tables_dir).select("PurchaseAmount", "SpendingScore")
 
 
 def sql_view_query(df: DataFrame, view: str, sql: str, **args) -> DataFrame:
@@ -118,12 +132,12 @@ YOUNG_SPENDERS_SQL = ("SELECT Age, SpendingScore FROM purchases_clean "
 
 
 def young_high_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sql_view_query(purchases_clean(spark, tables_dir), "purchases_clean",
+    return sql_view_query(cleaned_purchases(spark, tables_dir), "purchases_clean",
                           YOUNG_SPENDERS_SQL.format(op=">="), max_age=50, score=100)
 
 
 def young_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sql_view_query(purchases_clean(spark, tables_dir), "purchases_clean",
+    return sql_view_query(cleaned_purchases(spark, tables_dir), "purchases_clean",
                           YOUNG_SPENDERS_SQL.format(op=">"), max_age=50, score=100)
 
 

@@ -118,3 +118,38 @@ def test_category_values_never_shuffle_the_purchases(spark, sf01):
     plan = purchase_feature_vectors(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "hashpartitioning(Gender" not in plan
     assert "hashpartitioning(cast(Gender" not in plan
+
+
+def test_a_further_column_takes_part_by_itself(spark, sf01, tmp_path):
+    raw = spark.read.parquet(f"{sf01}/purchases.parquet")
+    # A made-up column that nearly tells the outcome, and one of text that says nothing.
+    told = F.col("Outcome") * 10 + F.pmod(F.xxhash64("CustomerID"), F.lit(12))
+    raw.withColumn("Hint", told).withColumn("Shop", F.lit("main")).write.parquet(f"{tmp_path}/purchases.parquet")
+    rows = {r.column_name: r for r in M.outcome_column_importance(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"Age", "Gender", "AnnualIncome", "SpendingScore", "PurchaseCategory", "TotalPurchases",
+                         "PurchaseAmount", "Hint", "Shop"}
+    assert rows["Hint"].full_auc > 0.9 and rows["Hint"].auc_drop > 0.1
+    assert rows["Shop"].auc_drop == pytest.approx(0, abs=1e-6)
+    assert len({r.full_auc for r in rows.values()}) == 1
+
+
+def test_features_of_other_kinds_are_named(spark):
+    df = spark.range(1).select("id", F.lit("x").alias("t"), F.lit(True).alias("b"), F.current_date().alias("d"))
+    assert ml.feature_columns(df, ["d"]) == (["id", "b"], ["t"])
+    with pytest.raises(ValueError, match="'d' is date"):
+        ml.feature_columns(df, [])
+
+
+def test_purchases_are_cleaned_once(spark, sf01, tmp_path):
+    import shutil
+
+    from sparkmill.jobs import run_job
+    tables = str(tmp_path / "tables")
+    shutil.copytree(sf01, tables)
+    want = sorted(map(tuple, M.purchase_feature_vectors(spark, tables).select("CustomerID", "features").collect()))
+    run_job(spark, "purchases_clean", tables, tables)
+    shutil.rmtree(f"{tables}/purchases.parquet", ignore_errors=True)
+    (tmp_path / "tables" / "purchases.parquet").unlink(missing_ok=True)
+    # The raw table is gone: all that follows starts from the stored clean one.
+    assert sorted(map(tuple, M.purchase_feature_vectors(spark, tables).select("CustomerID", "features").collect())) == want
+    assert M.outcome_tree_accuracy(spark, tables).first().test_rows > 0

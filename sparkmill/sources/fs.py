@@ -27,6 +27,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files in ``path``, without hidden ones, in order."""
+    p, fs = _fs(spark, path)
+    return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(p)) if n[0] not in "._")
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     fs.delete(p, True)

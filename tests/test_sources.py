@@ -73,6 +73,47 @@ def test_workbooks_first_sheet_typed(spark, tmp_path):
                    (4, 22, "électronique", 7.25)]
 
 
+def test_workbook_sheet_by_name_with_dates(spark, tmp_path):
+    import datetime as dt
+    formats = [22, "yyyy-mm-dd hh:mm", '0.0 "days"', "[Red]#,##0", "[h]:mm"]
+    half = 45292.5  # noon of 1 January 2024
+    data = [["id", "at", "shown"], [1, (half, 1), (half, 2)], [2, (45292 + 1 / 86400, 2), (half, 3)], [3, None, (half, 4)],
+            [4, (45292.999999, 1), (1.5, 5)]]
+    other = [["id", "at", "shown"], [99, (1, 1), "no"]]
+    (tmp_path / "a.xlsx").write_bytes(workbook(data, extra_sheet_rows=other, names=("Jobs", "Notes"), formats=formats))
+    (tmp_path / "b.xlsx").write_bytes(workbook(other, extra_sheet_rows=[data[0], [5, (half - 1462, 1), "é"]],
+                                               names=("Notes", "jobs"), formats=formats, since_1904=True))
+    schema = "id bigint, at timestamp, shown string"
+    got = sorted(tuple(r) for r in workbooks.read_workbooks(spark, str(tmp_path), schema, sheet="Jobs").collect())
+    noon = dt.datetime(2024, 1, 1, 12)
+    assert got == [(1, noon, "2024-01-01 12:00:00"), (2, dt.datetime(2024, 1, 1, 0, 0, 1), "45292.5"), (3, None, "45292.5"),
+                   (4, dt.datetime(2024, 1, 2), "1899-12-31 12:00:00"), (5, noon, "é")]
+    with pytest.raises(Exception, match="no sheet 'Runs'"):
+        workbooks.read_workbooks(spark, str(tmp_path), schema, sheet="Runs").collect()
+
+
+def test_csv_folder_is_typed_by_all_values(spark, tmp_path):
+    exports = tmp_path / "exports"
+    (exports / "parts").mkdir(parents=True)
+    (exports / "one.csv").write_text('n,t\n1," a ,b"\n1," a ,b"\n,\n')
+    for name, value in (("x", "7"), ("y", "8"), ("z", "9")):
+        (exports / "parts" / f"{name}.csv").write_text(f"k,v\n{value},2024-01-01 00:00:00\n")
+
+    def catalogue(out):
+        return [tuple(r) for r in csv.ingest_csv_folder(spark, str(exports), str(tmp_path / out)).collect()]
+
+    one = [("one", 1, "n", "int", 3, 2), ("one", 2, "t", "string", 3, 2)]
+    assert catalogue("a") == [*one, ("parts", 1, "k", "int", 3, 3), ("parts", 2, "v", "timestamp", 3, 3)]
+    assert sorted((r.n or 0, r.t) for r in spark.read.parquet(str(tmp_path / "a/one")).collect()) == [
+        (0, None), (1, " a ,b"), (1, " a ,b")]
+    # One value in one file decides, whichever file it is.
+    for name in ("x", "z"):
+        before = (exports / "parts" / f"{name}.csv").read_text()
+        (exports / "parts" / f"{name}.csv").write_text("k,v\n3000000000,soon\n")
+        assert catalogue(f"b{name}") == [*one, ("parts", 1, "k", "bigint", 3, 3), ("parts", 2, "v", "string", 3, 3)]
+        (exports / "parts" / f"{name}.csv").write_text(before)
+
+
 def test_ci_export_flattens_and_rejects(spark, tmp_path):
     export = tmp_path / "export"
     records = {

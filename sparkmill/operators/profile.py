@@ -217,6 +217,9 @@ def group_counts(df: DataFrame, keys: list[str], expected: DataFrame, count_as:
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
     per = (expected.select(*keys).join(counts, keys, "left")
            .select(*keys, F.coalesce(F.col(count_as), F.lit(0).cast("long")).alias(count_as)))
-    total = per.agg(F.coalesce(F.sum(count_as), F.lit(0)).cast("long").alias(count_as)).select(
-        *[F.lit(total_label).alias(k) for k in keys], count_as)
-    return per.unionByName(total)
+    # Every group counts once for itself and once for the total, in one pass over the input.
+    total = F.struct(F.lit(True).alias("__total"), *[F.lit(total_label).alias(k) for k in keys])
+    rows = per.select(F.explode(F.array(F.struct(F.lit(False).alias("__total"), *keys), total)).alias("g"), count_as)
+    none = df.sparkSession.range(1).select(total.alias("g"), F.lit(0).cast("long").alias(count_as))
+    return (rows.unionByName(none).groupBy("g").agg(F.sum(count_as).alias(count_as))
+            .select(*[F.col(f"g.{k}").alias(k) for k in keys], count_as))

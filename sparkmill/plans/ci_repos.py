@@ -127,10 +127,13 @@ def workflow_text_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repo_feature_flags_frame(files: DataFrame, n: int = FLAG_FILES) -> DataFrame:
-    """OR of the text flags over each repository's first ``n`` YAML files by name."""
-    first = first_n_per_group(yaml_files(files), ["repository"], [F.col("filename").asc()], n)
-    flagged = first.select("repository", *text_flags("content"))
-    return flagged.groupBy("repository").agg(
+    """OR of the text flags over each repository's first ``n`` YAML files by name.
+
+    The flags are taken before the files are ordered, so no file text is shuffled.
+    """
+    flagged = yaml_files(files).select("repository", "filename", *text_flags("content"))
+    first = first_n_per_group(flagged, ["repository"], [F.col("filename").asc()], n)
+    return first.groupBy("repository").agg(
         F.count(F.lit(1)).cast("int").alias("files_checked"),
         F.bool_or("uses_caching").alias("uses_caching"), F.bool_or("has_matrix").alias("has_matrix"),
         F.bool_or("has_jobs").alias("has_jobs"))

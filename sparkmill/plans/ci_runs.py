@@ -16,7 +16,7 @@ from sparkmill.functions.columns import (datetime_text, duration_seconds,
                                          listing_order, one_decimal_text, round1, successful, truncate_text)
 from sparkmill.operators.profile import group_counts
 from sparkmill.operators.windows import first_n_per_group, latest_per_key
-from sparkmill.session import scratch_path
+from sparkmill.session import scratch_path, stored
 from sparkmill.sources.csv import read_written_csv, write_csv
 from sparkmill.sources.tables import RUN_COLUMNS, read_table
 
@@ -149,9 +149,11 @@ def baseline_frame(spark: SparkSession, tables_dir: str, n: int = 30,
     """Up to ``n`` most recently listed successful runs per watched workflow, with job timings.
 
     The picked runs (a bounded sample) meet the jobs once, on run_id, and are
-    aggregated per picked row, so the run state is computed a single time.
+    aggregated per picked row, so the run state is computed a single time. The
+    resolved watch-list is stored first: Spark then knows how small it is and
+    sends it to the runs, instead of shuffling all runs by workflow.
     """
-    resolved = resolve_workflows(spark, tables_dir)
+    resolved = stored(resolve_workflows(spark, tables_dir), "resolved_workflows")
     current = current if current is not None else runs_current_state(spark, tables_dir)
     ok = successful_runs(current).drop("repository")
     picked = first_n_per_group(ok.join(resolved.select("repository", "filename", "workflow_id"),

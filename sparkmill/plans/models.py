@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import ml
 from sparkmill.plans.purchases import PURCHASES_CLEAN_SQL, clean_purchases, cleaned_purchases
-from sparkmill.session import scratch_path
+from sparkmill.session import stored
 from sparkmill.sources.tables import table_path
 
 SEED = 42
@@ -39,13 +39,6 @@ def outcome_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.label_index(_train(purchases_split(spark, tables_dir)), LABEL)
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and read it from there, however often it is used."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def feature_vectors(split: DataFrame, numbers: list[str] = NUMERIC_FEATURES, texts: list[str] = CATEGORICAL) -> DataFrame:
     """Number features, then the indexes of text features, as array<double>; rows that lack a number are left out.
 
@@ -56,20 +49,20 @@ def feature_vectors(split: DataFrame, numbers: list[str] = NUMERIC_FEATURES, tex
     for c in texts:
         # Stored, a dictionary has a known size: Spark broadcasts a small one
         # instead of shuffling all rows on a few category values.
-        rows = ml.apply_index(rows, _stored(ml.frequency_index(train, c), "category_index"), c, f"{c}_indexed")
+        rows = ml.apply_index(rows, stored(ml.frequency_index(train, c), "category_index"), c, f"{c}_indexed")
     feats = F.array(*[F.col(c).cast("double") for c in numbers],
                     *[F.col(f"{c}_indexed").cast("double") for c in texts])
     return rows.select("CustomerID", "split", feats.alias("features"), LABEL)
 
 
 def purchase_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_vectors(_stored(purchases_split(spark, tables_dir), "purchases_split"))
+    return feature_vectors(stored(purchases_split(spark, tables_dir), "purchases_split"))
 
 
 def _classify(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
     # The raw table is cleaned once; fitting scans its input many times, so the vectors are stored too.
-    split = _stored(purchases_split(spark, tables_dir), "purchases_split")
-    vectors = _stored(feature_vectors(split), "feature_vectors")
+    split = stored(purchases_split(spark, tables_dir), "purchases_split")
+    vectors = stored(feature_vectors(split), "feature_vectors")
     labels = ml.label_index(_train(split), LABEL)
     train = vectors.where(F.col("split") == "train")
     test = vectors.where(F.col("split") == "test")
@@ -89,7 +82,7 @@ def outcome_logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def outcome_logistic_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pred = _stored(outcome_logistic_predictions(spark, tables_dir), "predictions")
+    pred = stored(outcome_logistic_predictions(spark, tables_dir), "predictions")
     summary = ml.classification_summary(pred, LABEL)
     auc = ml.roc_auc(pred, LABEL, "probability", positive=1)
     return summary.withColumn("roc_auc", F.lit(auc).cast("double"))
@@ -103,9 +96,9 @@ def outcome_column_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     raw = spark.read.parquet(table_path(tables_dir, "purchases"))
     numbers, texts = ml.feature_columns(raw, ["CustomerID", LABEL])
-    split = _stored(ml.hash_split(clean_purchases(raw), "CustomerID", SEED, 0.7), "purchases_split")
-    vectors = _stored(feature_vectors(split, numbers, texts), "feature_vectors")
-    labels = _stored(ml.label_index(_train(split), LABEL), "labels")
+    split = stored(ml.hash_split(clean_purchases(raw), "CustomerID", SEED, 0.7), "purchases_split")
+    vectors = stored(feature_vectors(split, numbers, texts), "feature_vectors")
+    labels = stored(ml.label_index(_train(split), LABEL), "labels")
     rows = ml.column_importance(_train(vectors), vectors.where(F.col("split") == "test"), numbers + texts, labels, LABEL,
                                 ml.logistic_regression(max_iter=10, reg=0.01))
     return spark.createDataFrame(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects. UTC keeps timestamp text and day boundaries stable;
 # AQE coalesces small shuffles and splits skewed join partitions at run time.
@@ -65,6 +65,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/sparkmill/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root once and read it from there, however often it is used.
+
+    Spark knows the size of a stored table, so it broadcasts a small one without being told.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file://"):

@@ -28,3 +28,22 @@ def test_audit_rules_need_no_key_shuffle(spark, sf01):
     # Rows may be dealt round-robin to parallelise parsing; never hashed by a key.
     assert all("RoundRobinPartitioning" in line for line in exchanges)
     assert plan.count("MapInArrow") == 1
+
+
+def test_runs_are_not_shuffled_by_workflow_to_meet_the_watchlist(spark, sf01):
+    plan = _plan(R.baseline_runs(spark, sf01))
+    assert "BroadcastHashJoin [workflow_id" in plan
+    assert "hashpartitioning(workflow_id" not in plan
+
+
+def test_file_texts_stay_out_of_the_shuffle(spark, sf01):
+    from sparkmill.plans import ci_repos
+    plan = spark._jvm.PythonSQLUtils.explainString(
+        ci_repos.repo_feature_flags(spark, sf01)._jdf.queryExecution(), "formatted")
+    exchange = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert exchange and not any("content" in part for part in exchange)
+
+
+def test_a_total_reads_its_input_once(spark, sf01):
+    plan = _plan(R.baseline_run_counts(spark, sf01))
+    assert plan.count("runs.parquet") == 1

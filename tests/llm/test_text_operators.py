@@ -278,7 +278,7 @@ def test_languages_are_told_apart_and_code_lengths_are_normalised(spark, sf01):
     docs = spark.createDataFrame([(i, "the tree and the house " * 20, "en") for i in range(5)],
                                  "doc_id long, text string, lang string")
     model = language_id.fit_languages(docs)
-    p = np.exp2(-model.lengths.reshape(-1, language_id.SYMBOLS))
+    p = np.exp2(-model.lengths.reshape(-1, model.size))
     assert np.allclose(p.sum(axis=1), 1, atol=1e-3)
     odd = {r.doc_id: r.lang_pred for r in language_id.predict_languages(_docs(spark, ODD + ["12 !"]), model).collect()}
     assert {odd[0], odd[1], odd[2], odd[10]} == {"und"} and odd[9] == "en"

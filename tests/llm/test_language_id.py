@@ -21,7 +21,7 @@ def _predicted(spark, model, texts):
 
 
 def test_short_texts_are_scored_from_their_first_byte(spark):
-    english = ["the cat and the dog", "then they went there", "of the other thing", "a man and a woman"] * 5
+    english = ["the cat and the dog", "then they went there", "one of the other things of old", "a man and a woman"] * 5
     german = ["und der hund und die katze", "dann gingen sie der reihe nach", "das ist ein ding der tat", "ein mann und eine frau"] * 5
     model = _learn(spark, [(t, "en") for t in english] + [(t, "de") for t in german])
     assert _predicted(spark, model, ["the", "of", "The", "der", "ei", "d", "", None, "12"]) == [

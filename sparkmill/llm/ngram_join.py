@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.llm.components import connected_components
-from sparkmill.llm.stages import materialize
+from sparkmill.llm.stages import discard, materialize
 from sparkmill.llm.texts import scramble, shingle_hashes, slices, word_hashes
 
 # Document frequencies are summed over this many hash classes of shingles; the
@@ -187,10 +187,12 @@ def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, p
     unnamed = (read(docs.where("id is null")).join(wanted.where("id is null"), "node", "left_semi")
                .groupBy("node").agg(F.first("shingles").alias("shingles")))
     sets = materialize(read(docs.join(wanted, "id", "left_semi")).unionByName(unnamed), "shingle-sets")
-    return materialize(
+    links = materialize(
         likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
         .select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long"), "shingle-links")
+    discard(likely, wanted, sets)
+    return links
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -252,6 +254,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     placed = materialize(
         shared.drop("pivot").join(grouped, "node", "left")
         .withColumn("component", F.coalesce("component", "node")), "shingle-placed")
+    discard(shared)
     apart = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     open_keys = placed.join(apart.select("key"), "key")
     others = open_keys.select("key", F.struct("node", "size", "before", "component").alias("other"))
@@ -260,6 +263,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .join(first, ["a", "b"], "left_anti"))
     more = _linked(rest, members, docs, words, percent)
     grouped = materialize(connected_components(links.unionByName(more)), "shingle-components")
+    discard(first, placed, members, links, more)
 
     named = signatures.drop("parity").join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))

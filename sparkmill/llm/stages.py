@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparkmill.session import scratch_path
+from sparkmill.sources import fs
+
+# Folders written here and not yet discarded.
+_written: set[str] = set()
 
 
 def materialize(df: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -16,4 +20,15 @@ def materialize(df: DataFrame, purpose: str, options: dict[str, str] | None = No
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.options(**(options or {})).parquet(path)
+    _written.add(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` stored, once all that was made from them is stored too."""
+    for table in tables:
+        files = table.inputFiles()
+        folder = next((path for path in _written if files and path.removeprefix("file:").lstrip("/") in files[0]), None)
+        if folder:
+            fs.delete_tree(table.sparkSession, folder)
+            _written.remove(folder)

@@ -37,6 +37,9 @@ PIVOT_ORDERS = 16
 
 PARITY_BITS = 4096
 
+# Folded to so many 64-bit words, the bits go with a text wherever it may meet many others.
+BRIEF_WORDS = 8
+
 # Below this threshold two similar sets may share no neighbouring shingles, so
 # frequent ones are index keys by themselves too.
 COMBINE_FROM = 80
@@ -68,10 +71,13 @@ def _parity(shingles: np.ndarray) -> list[int]:
 def _signatures(words: int):
     def run(batches):
         for rows, sets in _shingle_sets(batches, words):
+            parity = [_parity(s) for s in sets]
             yield pa.record_batch({
                 "id": rows.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([_set_key(s) for s in sets], pa.int64()),
-                "parity": pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))})
+                "parity": pa.array(parity, pa.list_(pa.int64())),
+                "brief": pa.array([np.bitwise_xor.reduce(np.reshape(p, (-1, BRIEF_WORDS))) for p in parity],
+                                  pa.list_(pa.int64()))})
     return run
 
 
@@ -212,7 +218,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signatures = materialize(
-        docs.mapInArrow(_signatures(words), "id long, n_shingles long, set_key long, parity array<long>"), "shingle-signatures")
+        docs.mapInArrow(_signatures(words), "id long, n_shingles long, set_key long, parity array<long>, brief array<long>"), "shingle-signatures")
     frequent = frequent_classes(docs, words)
     postings = docs.select("text").mapInArrow(
         _postings(words, percent, frequent), "key long, node long, size int, before int")
@@ -237,8 +243,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     members = materialize(
         signatures.where("set_key is not null").groupBy(F.col("set_key").alias("node"))
-        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "n_shingles", "parity")).alias("one"))
-        .select("node", "one.id", "one.n_shingles", "one.parity"), "shingle-members")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "n_shingles", "parity", "brief")).alias("one"))
+        .select("node", "one.id", "one.n_shingles", "one.parity", "one.brief"), "shingle-members")
 
     # If a key is the first shingle that two sets share, what follows it bounds their intersection.
     fits = F.expr(f"{100 + percent}L * least(size - before, other.size - other.before) "
@@ -256,16 +262,19 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .withColumn("component", F.coalesce("component", "node")), "shingle-placed")
     discard(shared)
     apart = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    open_keys = placed.join(apart.select("key"), "key")
-    others = open_keys.select("key", F.struct("node", "size", "before", "component").alias("other"))
-    rest = (open_keys.join(others, "key").where(F.col("component") < F.col("other.component")).where(fits)
+    # They may be many near copies around the threshold: parity bits tell most of those that don't reach it.
+    open_keys = placed.join(apart.select("key"), "key").join(members.select("node", "brief"), "node")
+    others = open_keys.select("key", F.struct("node", "size", "before", "component", "brief").alias("other"))
+    differ = " + ".join(f"bit_count(brief[{i}] ^ other.brief[{i}])" for i in range(BRIEF_WORDS))
+    alike = F.expr(f"{100 + percent}L * ({differ}) <= {100 - percent}L * (size + other.size)")
+    rest = (open_keys.join(others, "key").where(F.col("component") < F.col("other.component")).where(fits).where(alike)
             .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     more = _linked(rest, members, docs, words, percent)
     grouped = materialize(connected_components(links.unionByName(more)), "shingle-components")
     discard(first, placed, members, links, more)
 
-    named = signatures.drop("parity").join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+    named = signatures.drop("parity", "brief").join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return named.join(smallest, "component", "left").select(

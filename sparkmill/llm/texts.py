@@ -55,7 +55,16 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 _CODES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_powers = {}
+
+
+class _PerProcess(dict):
+    """A cache that stays behind when the functions that use it are sent to executors."""
+
+    def __reduce__(self):
+        return _PerProcess, ()
+
+
+_powers = _PerProcess()
 
 
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -68,6 +68,12 @@ def test_rows_without_an_id_link_their_copies_and_near_copies(spark):
     assert got == [(0, 3), (0, 7), (0, 7), (3, 3), (5, 3), (6, 3), (7, 7), (8, 7)]
 
 
+def test_functions_are_sent_without_their_caches():
+    from pyspark import cloudpickle
+    texts.word_hashes(np.frombuffer(b"some words", np.uint8), np.array([0, 10]))
+    assert texts._powers and len(cloudpickle.dumps(ngram_join._signatures(5))) < 100_000
+
+
 def test_index_keys_of_frequent_shingles_still_meet():
     rng = np.random.default_rng(1)
     often = np.ones(ngram_join.FREQUENCY_CLASSES, bool)

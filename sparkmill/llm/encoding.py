@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from sparkmill.llm.texts import SEPARATOR, byte_run_hashes
 
 # The word table of a worker is emptied when it has grown to so many entries.
-MOST_WORDS = 2_000_000
+MOST_WORDS = 1_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1] = True

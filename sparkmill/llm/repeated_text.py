@@ -1,14 +1,20 @@
 """Removing byte strings that occur earlier in the corpus, with suffix arrays.
 
 A string of ``length`` bytes is owned by its anchor, the smallest hash of the
-short grams it holds; equal strings have equal anchors. Stretches of text whose
-anchor occurs once in the corpus hold nothing repeated and are left alone. The
-others meet by anchor in shards. Each shard sorts its suffixes by
-Larsson-Sadakane refinement, common prefixes (Kasai) show equal strings, and if
-the stretches of one anchor lie in two shards, the later one looks its strings
-up in the earlier one by binary search. An anchor with very many stretches, as a
-passage has that many texts quote, would outgrow one task: its strings meet by
-the hash of the whole string instead.
+short grams it holds; equal strings have equal anchors at the same place.
+
+1. Neighbouring strings with one anchor form a run. Runs whose anchor occurs
+   once in the corpus hold nothing repeated. Of equal runs, all but the earliest
+   are repeated as a whole.
+2. Runs that differ but share an anchor may still hold equal strings. They are
+   cut, at fixed distances from the anchor, into pieces of up to two strings,
+   and pieces meet by their core: the bytes that both strings hold. Pieces of
+   one core differ in one byte before it and one after it, so a passage that
+   very many texts quote never fills a task.
+3. Each shard of pieces sorts its suffixes by Larsson-Sadakane refinement, and
+   common prefixes (Kasai) show equal strings. If the pieces of one core lie in
+   two shards, the later one looks its strings up in the earlier one by binary
+   search.
 """
 
 from __future__ import annotations
@@ -16,24 +22,25 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.llm.stages import materialize
-from sparkmill.llm.texts import _CODES, scramble, slices
+from sparkmill.llm.repeated_passages import _pieces
+from sparkmill.llm.stages import discard, materialize
+from sparkmill.llm.texts import _CODES, _power_table, scramble, slices
 
 GRAM = 32
 SHARD_BYTES = 2_000_000
 
-# An anchor with more stretches than this is split by whole strings.
-CROWDED = 1000
+# Strings of a piece. Pieces of one core differ in one byte less than this on each side.
+SPAN = 2
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Runs of neighbouring strings with one anchor: (anchor hash, text, start within it, strings)."""
+    """Runs of neighbouring strings with one anchor: (anchor hash, hash of the run, text, start within it, strings, bytes before the anchor)."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, none
+        return none, none, none, none, none, none
     grams, width = _CODES[data], 1
     while width < GRAM:
         grams = grams[:-width] * np.uint64(0x9FB21C651E98DF25 + 2 * width) + grams[width:]
@@ -54,17 +61,15 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     first = np.flatnonzero(change)
     count = np.diff(np.append(first, len(place)))
     first, count = first[whole[first]], count[whole[first]]
-    return grams[place[first]].view(np.int64), text[first], first - offsets[text[first]], count
+    return (grams[place[first]].view(np.int64), stretch_hashes(data, first, first + count + length - 1),
+            text[first], first - offsets[text[first]], count, place[first] - first)
 
 
-def string_hashes(data: np.ndarray, length: int, factor: int) -> np.ndarray:
-    """Hash of each string of ``length`` bytes; odd factors give independent hashes."""
-    hashes, width = _CODES[data], 1
-    while width < length:
-        step = min(width, length - width)
-        hashes = scramble(hashes[:-step] * np.uint64(factor) + hashes[step:])
-        width += step
-    return hashes
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end."""
+    up, down = _power_table(len(data))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * up[:len(data)])])
+    return scramble((total[ends] - total[starts]) * down[starts]).view(np.int64)
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
@@ -139,84 +144,73 @@ def _string_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
 
 
 def _search_shards(length: int):
-    """For distinct stretches sorted by anchor and place: which of their strings occur earlier."""
+    """For distinct pieces sorted by core and place in the corpus: their strings that occur earlier."""
     def strings(data, starts):
         return np.lib.stride_tricks.sliding_window_view(data, length)[starts].copy().view(f"S{length}").ravel()
 
     def run(batches):
-        anchor, earlier = None, None  # strings of the anchor that the last shard ended with, sorted
+        core, earlier = None, None  # strings of the core that the last shard ended with, sorted
         for batch in batches:
-            # The only distinct stretch of an anchor holds nothing repeated.
+            # The only distinct piece of a core holds nothing repeated.
             keys = np.asarray(batch.column(0))
             alone = np.zeros(len(keys), bool)
             alone[1:-1] = (keys[1:-1] != keys[:-2]) & (keys[1:-1] != keys[2:])
-            single = batch.filter(pa.array(alone))
-            yield pa.record_batch({"anchor": single.column(0), "stretch": single.column(1), "first": single.column(2),
-                                   "repeated": pa.array([b""] * single.num_rows, pa.binary())})
             for rows, data, offsets in slices([batch.filter(pa.array(~alone))], "bytes", SHARD_BYTES):
                 keys = np.asarray(rows.column(0))
                 starts, counts, ends = _string_starts(offsets, length)
                 key_of = np.repeat(keys, counts)
                 repeated = _repeated_in_shard(data, starts, length)
-                head = np.flatnonzero(key_of == anchor) if anchor is not None else []
+                head = np.flatnonzero(key_of == core) if core is not None else []
                 if len(head):
                     own = strings(data, starts[head])
                     at = np.minimum(np.searchsorted(earlier, own), len(earlier) - 1)
                     repeated[head] |= earlier[at] == own
                 tail = np.flatnonzero((key_of == keys[-1]) & ~repeated)
                 fresh = np.sort(strings(data, starts[tail]))
-                earlier = np.sort(np.concatenate([earlier, fresh])) if anchor == keys[-1] else fresh
-                anchor = keys[-1]
+                earlier = np.sort(np.concatenate([earlier, fresh])) if core == keys[-1] else fresh
+                core = keys[-1]
+                found = np.flatnonzero(repeated)
+                piece = np.repeat(np.arange(rows.num_rows), counts)[found]
+                first = rows.column(1)
                 yield pa.record_batch({
-                    "anchor": rows.column(0), "stretch": rows.column(1), "first": rows.column(2),
-                    "repeated": pa.array([np.packbits(repeated[a:b]).tobytes() if repeated[a:b].any() else b""
-                                          for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())})
+                    "id": first.field(0).take(pa.array(piece)),
+                    "start": pa.array(np.asarray(first.field(1))[piece] + found - ends[piece], pa.int32()),
+                    "n": pa.array(np.ones(len(found)), pa.int32())})
     return run
 
 
-def _single_strings(length: int):
-    """Every string of distinct stretches, named by 128 bits of hash, with its place in the corpus and in its stretch."""
+def _find_runs(length: int):
     def run(batches):
-        for rows, data, offsets in slices(batches, "bytes"):
-            starts, counts, ends = _string_starts(offsets, length)
-            stretch = np.repeat(np.arange(rows.num_rows), counts)
-            at = np.arange(ends[-1]) - ends[stretch]
-            high, low = (string_hashes(data, length, f)[starts].view(np.int64) for f in (0x9FB21C651E98DF25, 0xD6E8FEB86659FD93))
-            of = pa.array(stretch)
-            first = rows.column(2)
+        for rows, data, offsets in slices(batches, "text"):
+            anchor, whole, text, start, n, ahead = anchored_runs(data, offsets, length)
             yield pa.record_batch({
-                "anchor": rows.column(0).take(of), "high": pa.array(high), "low": pa.array(low),
-                "id": first.field(0).take(of), "place": pa.array(np.asarray(first.field(1))[stretch] + at, pa.int32()),
-                "stretch": rows.column(1).take(of), "at": pa.array(at, pa.int32()),
-                "n": pa.array(counts[stretch], pa.int32())})
+                "anchor": pa.array(anchor), "run": pa.array(whole), "id": rows.column(0).take(pa.array(text)),
+                "start": pa.array(start, pa.int32()), "n": pa.array(n, pa.int32()), "ahead": pa.array(ahead, pa.int32())})
     return run
 
 
-def _without_new(batches):
-    """From the strings of each stretch that are new, the bits of those that occur earlier."""
-    for batch in batches:
-        repeated = []
-        for n, new in zip(batch.column(3).to_pylist(), batch.column(4)):
-            bits = np.ones(n, np.uint8)
-            bits[np.asarray(new.values)] = 0
-            repeated.append(np.packbits(bits).tobytes() if bits.any() else b"")
-        yield pa.record_batch({"anchor": batch.column(0), "stretch": batch.column(1), "first": batch.column(2),
-                               "repeated": pa.array(repeated, pa.binary())})
-
-
-def _cut_stretches(length: int):
-    """The bytes of the listed runs of each text."""
+def _cut_pieces(length: int):
+    """The pieces of the listed runs of each text, with the hash of their core."""
     def run(batches):
         for rows, data, offsets in slices(batches, "text"):
-            runs = rows.column(2).flatten()
-            counts = np.asarray(pa.compute.list_value_length(rows.column(2)))
-            text = np.repeat(np.arange(rows.num_rows), counts)
-            anchor, start, n, crowded = (runs.field(i) for i in range(4))
-            begin = offsets[text] + np.asarray(start)
-            raw = data.tobytes()
-            cut = [raw[a:b] for a, b in zip(begin.tolist(), (begin + np.asarray(n) + length - 1).tolist())]
-            yield pa.record_batch({"anchor": anchor, "id": rows.column(0).take(pa.array(text)), "start": start, "n": n,
-                                   "crowded": crowded, "bytes": pa.array(cut, pa.binary())})
+            text = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(rows.column(2))))
+            start, n, ahead = (np.asarray(rows.column(2).flatten().field(i)).astype(np.int64) for i in range(3))
+            start = start + offsets[text]
+            fits = start + n + length - 1 <= offsets[text + 1]
+            text, start, n, ahead = (x[fits] for x in (text, start, n, ahead))
+            # Strings are numbered by how far their anchor lies ahead, so equal strings have equal numbers.
+            most, least = ahead // SPAN, (ahead - n + 1) // SPAN
+            counts = most - least + 1
+            of = np.repeat(np.arange(len(text)), counts)
+            number = most[of] - (np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts))
+            last = (start + ahead)[of] - SPAN * number
+            begin, end = np.maximum(start[of], last - SPAN + 1), np.minimum((start + n - 1)[of], last)
+            text = text[of]
+            yield pa.record_batch({
+                "core": pa.array(stretch_hashes(data, last, last - SPAN + 1 + length)),
+                "piece": pa.array(stretch_hashes(data, begin, end + length)),
+                "id": rows.column(0).take(pa.array(text)), "start": pa.array(begin - offsets[text], pa.int32()),
+                "n": pa.array(end - begin + 1, pa.int32()), "bytes": _pieces(data, begin, end + length)})
     return run
 
 
@@ -230,12 +224,10 @@ def _remains(length: int):
                 if b - a >= length and rows.column(2)[i].as_py():
                     edges[0] = 1
                 elif rows.column(3)[i].is_valid:
-                    for piece in rows.column(3)[i].as_py():
-                        bits = (np.ones(piece["n"], np.uint8) if piece["repeated"] is None
-                                else np.unpackbits(np.frombuffer(piece["repeated"], np.uint8)))
-                        at = piece["start"] + np.flatnonzero(bits)
-                        edges[at] += 1
-                        edges[at + length] -= 1
+                    start, n = (np.asarray(rows.column(3)[i].values.field(j)) for j in range(2))
+                    end = start + n + length - 1
+                    np.add.at(edges, start[end <= b - a], 1)
+                    np.add.at(edges, end[end <= b - a], -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + np.count_nonzero(gone[1:] & ~gone[:-1])))
@@ -268,42 +260,34 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
         digests.join(digests.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id > first")
         .select("id", F.lit(True).alias("copy")).distinct(), "text-copies")
 
-    def anchors(batches):
-        for rows, data, offsets in slices(batches, "text"):
-            anchor, text, start, n = anchored_runs(data, offsets, length)
-            yield pa.record_batch({"anchor": pa.array(anchor), "id": rows.column(0).take(pa.array(text)),
-                                   "start": pa.array(start, pa.int32()), "n": pa.array(n, pa.int32())})
-
-    runs = known.mapInArrow(anchors, "anchor long, id long, start int, n int")
-    shared = runs.withColumn("uses", F.count("*").over(Window.partitionBy("anchor"))).where("uses > 1")
-    listed = (shared.join(copies, "id", "left_anti").groupBy("id")
-              .agg(F.collect_set(F.struct("anchor", "start", "n", (F.col("uses") > CROWDED).alias("crowded"))).alias("runs")))
-    stretches = materialize(
-        known.join(listed, "id").select("id", "text", "runs")
-        .mapInArrow(_cut_stretches(length), "anchor long, id long, start int, n int, crowded boolean, bytes binary")
-        .withColumn("stretch", F.xxhash64("bytes")), "text-stretches", {"compression": "zstd"})
-
-    def distinct(rows):
-        return rows.groupBy("anchor", "stretch").agg(
-            F.min(F.struct("id", "start")).alias("first"), F.first("bytes").alias("bytes")).select(
-            "anchor", "stretch", "first", "bytes")
-
-    result = "anchor long, stretch long, first struct<id:bigint,start:int>, repeated binary"
-    # Dealt by anchor first, so that one shuffle serves both the grouping and the search.
-    found = (distinct(stretches.where("not crowded").repartition("anchor")).sortWithinPartitions("anchor", "first")
-             .mapInArrow(_search_shards(length), result))
-    # Each string of a crowded anchor is new in one stretch; a stretch without new strings has no row.
-    new = (distinct(stretches.where("crowded"))
-           .mapInArrow(_single_strings(length), "anchor long, high long, low long, id long, place int, stretch long, at int, n int")
-           .groupBy("anchor", "high", "low").agg(F.min(F.struct("id", "place", "stretch", "at", "n")).alias("new"))
-           .groupBy("anchor", "new.stretch", F.struct("new.id", F.expr("new.place - new.at").alias("start")).alias("first"), "new.n")
-           .agg(F.collect_list("new.at").alias("new")).select("anchor", "stretch", "first", "n", "new"))
-    found = found.unionByName(new.mapInArrow(_without_new, result))
-    first = F.coalesce(F.struct("id", "start") == F.col("first"), F.lit(False))
-    pieces = (stretches.select("anchor", "stretch", "id", "start", "n").join(found, ["anchor", "stretch"], "left")
-              .where(~first | (F.length("repeated") > 0))
-              .select("id", F.struct("start", "n", F.when(first, F.col("repeated")).alias("repeated")).alias("piece"))
-              .groupBy("id").agg(F.collect_set("piece").alias("pieces")))
-    plan = materialize(pieces.join(copies, "id", "full"), "text-repeats")
-    return docs.join(plan, "id", "left").select("id", "text", "copy", "pieces").mapInArrow(
+    runs = known.mapInArrow(_find_runs(length), "anchor long, run long, id long, start int, n int, ahead int")
+    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    held = materialize(runs.join(shared, "anchor").join(copies, "id", "left_anti"), "shared-runs")
+    place = F.struct("id", "start")
+    origins = materialize(held.groupBy("anchor", "run").agg(
+        F.min(F.struct("id", "start", "n", "ahead")).alias("at"), F.count("*").alias("uses")), "run-origins")
+    later_runs = (held.join(origins.where("uses > 1").select("anchor", "run", "at"), ["anchor", "run"])
+                  .where(place > F.struct("at.id", "at.start")).select("id", "start", "n"))
+
+    several = origins.groupBy("anchor").count().where("count > 1").select("anchor")
+    listed = (origins.join(several, "anchor").groupBy("at.id")
+              .agg(F.collect_set(F.struct("at.start", "at.n", "at.ahead")).alias("runs")))
+    pieces = materialize(
+        known.join(listed, "id").select("id", "text", "runs").mapInArrow(
+            _cut_pieces(length), "core long, piece long, id long, start int, n int, bytes binary"),
+        "run-pieces", {"compression": "zstd"})
+    firsts = pieces.groupBy("core", "piece").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+    later_pieces = (pieces.join(firsts.where("uses > 1"), ["core", "piece"])
+                    .where(place > F.col("first")).select("id", "start", "n"))
+    mixed = (pieces.groupBy("core").agg(F.min("piece").alias("low"), F.max("piece").alias("high"))
+             .where("low != high").select("core"))
+    repeated = (pieces.join(mixed, "core").groupBy("core", "piece")
+                .agg(F.min(place).alias("first"), F.first("bytes").alias("bytes")).select("core", "first", "bytes")
+                .repartition("core").sortWithinPartitions("core", "first")
+                .mapInArrow(_search_shards(length), "id long, start int, n int"))
+    gone = (later_runs.unionByName(later_pieces).unionByName(repeated)
+            .groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("gone")))
+    plan = materialize(gone.join(copies, "id", "full"), "text-repeats")
+    discard(digests, copies, held, origins, pieces)
+    return docs.join(plan, "id", "left").select("id", "text", "copy", "gone").mapInArrow(
         _remains(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)

@@ -103,10 +103,9 @@ def test_repeated_strings_are_removed(spark, monkeypatch):
                 gone[k:k + 100] = b"\1" * 100
             seen.add(raw[k:k + 100])
         want[i] = (len(raw), sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(b for b, g in zip(raw, gone) if not g))
-    # Small shards must look strings up in each other, and crowded anchors are split.
-    for shard, crowded in ((2_000_000, 1000), (4000, 1000), (4000, 2)):
+    # Small shards must look strings up in each other.
+    for shard in (2_000_000, 4000, 150):
         monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard)
-        monkeypatch.setattr(repeated_text, "CROWDED", crowded)
         got = repeated_text.without_repeats(_docs(spark, rows)).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
@@ -134,7 +133,6 @@ def test_a_passage_quoted_by_many_texts_is_not_searched_in_one_task(spark, monke
             yield from inner(counted())
         return run
 
-    monkeypatch.setattr(repeated_text, "CROWDED", most, raising=False)
     monkeypatch.setattr(repeated_text, "_search_shards", watched)
     seen, want = set(), {}
     for i, text in enumerate(rows):

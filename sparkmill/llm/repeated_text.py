@@ -7,10 +7,11 @@ short grams it holds; equal strings have equal anchors at the same place.
    once in the corpus hold nothing repeated. Of equal runs, all but the earliest
    are repeated as a whole.
 2. Runs that differ but share an anchor may still hold equal strings. They are
-   cut, at fixed distances from the anchor, into pieces of up to two strings,
-   and pieces meet by their core: the bytes that both strings hold. Pieces of
-   one core differ in one byte before it and one after it, so a passage that
-   very many texts quote never fills a task.
+   cut into pieces at fixed distances from the anchor, and pieces meet by their
+   core: the bytes that all their strings hold. Pieces of eight strings whose
+   core occurs once are done; the others are cut again, into pieces of two.
+   Those of one core differ in one byte before it and one after it, so a passage
+   that very many texts quote never fills a task.
 3. Each shard of pieces sorts its suffixes by Larsson-Sadakane refinement, and
    common prefixes (Kasai) show equal strings. If the pieces of one core lie in
    two shards, the later one looks its strings up in the earlier one by binary
@@ -32,8 +33,10 @@ from sparkmill.llm.texts import _CODES, _power_table, scramble, slices
 GRAM = 32
 SHARD_BYTES = 2_000_000
 
-# Strings of a piece. Pieces of one core differ in one byte less than this on each side.
-SPAN = 2
+# Strings of a piece: first of a wide one, which shows by its core whether it can hold
+# anything repeated, then of those that are searched. Pieces of one core differ in one
+# byte less than this on each side.
+WIDE_SPAN, SPAN = 8, 2
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -189,8 +192,8 @@ def _find_runs(length: int):
     return run
 
 
-def _cut_pieces(length: int):
-    """The pieces of the listed runs of each text, with the hash of their core."""
+def _cut_pieces(length: int, span: int, packed: bool):
+    """Pieces of ``span`` strings of the listed runs of each text, with the hash of their core, and with their bytes if packed."""
     def run(batches):
         for rows, data, offsets in slices(batches, "text"):
             text = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(rows.column(2))))
@@ -199,18 +202,22 @@ def _cut_pieces(length: int):
             fits = start + n + length - 1 <= offsets[text + 1]
             text, start, n, ahead = (x[fits] for x in (text, start, n, ahead))
             # Strings are numbered by how far their anchor lies ahead, so equal strings have equal numbers.
-            most, least = ahead // SPAN, (ahead - n + 1) // SPAN
+            most, least = ahead // span, (ahead - n + 1) // span
             counts = most - least + 1
             of = np.repeat(np.arange(len(text)), counts)
             number = most[of] - (np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts))
-            last = (start + ahead)[of] - SPAN * number
-            begin, end = np.maximum(start[of], last - SPAN + 1), np.minimum((start + n - 1)[of], last)
-            text = text[of]
-            yield pa.record_batch({
-                "core": pa.array(stretch_hashes(data, last, last - SPAN + 1 + length)),
-                "piece": pa.array(stretch_hashes(data, begin, end + length)),
-                "id": rows.column(0).take(pa.array(text)), "start": pa.array(begin - offsets[text], pa.int32()),
-                "n": pa.array(end - begin + 1, pa.int32()), "bytes": _pieces(data, begin, end + length)})
+            last = (start + ahead)[of] - span * number
+            begin, end = np.maximum(start[of], last - span + 1), np.minimum((start + n - 1)[of], last)
+            text, ahead = text[of], (start + ahead)[of] - begin
+            found = {"core": pa.array(stretch_hashes(data, last, last - span + 1 + length)),
+                     "id": rows.column(0).take(pa.array(text)), "start": pa.array(begin - offsets[text], pa.int32()),
+                     "n": pa.array(end - begin + 1, pa.int32())}
+            if packed:
+                found |= {"piece": pa.array(stretch_hashes(data, begin, end + length)),
+                          "bytes": _pieces(data, begin, end + length)}
+            else:
+                found["ahead"] = pa.array(ahead, pa.int32())
+            yield pa.record_batch(found)
     return run
 
 
@@ -270,12 +277,15 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                   .where(place > F.struct("at.id", "at.start")).select("id", "start", "n"))
 
     several = origins.groupBy("anchor").count().where("count > 1").select("anchor")
-    listed = (origins.join(several, "anchor").groupBy("at.id")
-              .agg(F.collect_set(F.struct("at.start", "at.n", "at.ahead")).alias("runs")))
-    pieces = materialize(
-        known.join(listed, "id").select("id", "text", "runs").mapInArrow(
-            _cut_pieces(length), "core long, piece long, id long, start int, n int, bytes binary"),
-        "run-pieces", {"compression": "zstd"})
+    def cut(listed, span, packed, columns):
+        listed = listed.groupBy("id").agg(F.collect_set(F.struct("start", "n", "ahead")).alias("runs"))
+        return known.join(listed, "id").select("id", "text", "runs").mapInArrow(_cut_pieces(length, span, packed), columns)
+
+    wide = materialize(cut(origins.join(several, "anchor").select("at.*"), WIDE_SPAN, False,
+                           "core long, id long, start int, n int, ahead int"), "wide-pieces")
+    pieces = materialize(cut(wide.join(wide.groupBy("core").count().where("count > 1"), "core"), SPAN, True,
+                             "core long, id long, start int, n int, piece long, bytes binary"),
+                         "run-pieces", {"compression": "zstd"})
     firsts = pieces.groupBy("core", "piece").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     later_pieces = (pieces.join(firsts.where("uses > 1"), ["core", "piece"])
                     .where(place > F.col("first")).select("id", "start", "n"))
@@ -288,6 +298,6 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     gone = (later_runs.unionByName(later_pieces).unionByName(repeated)
             .groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("gone")))
     plan = materialize(gone.join(copies, "id", "full"), "text-repeats")
-    discard(digests, copies, held, origins, pieces)
+    discard(digests, copies, held, origins, wide, pieces)
     return docs.join(plan, "id", "left").select("id", "text", "copy", "gone").mapInArrow(
         _remains(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)

@@ -12,8 +12,8 @@ from sparkmill.sources.tables import read_table
 CHAIN = "array<struct<job:string, finish:double, path:array<string>>>"
 
 
-def seconds_by_label(stats: DataFrame, workflows: DataFrame) -> DataFrame:
-    """Mean job seconds per workflow file and job label.
+def with_labels(stats: DataFrame, workflows: DataFrame) -> DataFrame:
+    """Figures per workflow and ``job_name``, once for each workflow file and job label they may belong to.
 
     A matrix job runs under its label followed by its values in brackets, as in
     ``test (3.12, linux)``; it counts for every label its name may come from.
@@ -23,7 +23,12 @@ def seconds_by_label(stats: DataFrame, workflows: DataFrame) -> DataFrame:
     labels = F.when(F.col("job_name").endswith(")") & (F.size(parts) > 1),
                     F.array_append(shorter, F.col("job_name"))).otherwise(F.array("job_name"))
     files = workflows.select("workflow_id", "repository", F.substring_index("path", "/", -1).alias("filename")).distinct()
-    return (stats.join(files, "workflow_id").withColumn("label", F.explode(labels))
+    return stats.join(files, "workflow_id").withColumn("label", F.explode(labels))
+
+
+def seconds_by_label(stats: DataFrame, workflows: DataFrame) -> DataFrame:
+    """Mean job seconds per workflow file and job label."""
+    return (with_labels(stats, workflows)
             .groupBy("repository", "filename", "label")
             .agg((F.sum(F.col("mean_seconds") * F.col("jobs")) / F.sum("jobs")).alias("seconds")))
 

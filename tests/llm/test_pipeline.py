@@ -2,6 +2,9 @@
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from sparkmill.llm import encoding
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -35,3 +38,15 @@ def test_every_stage_does_its_part(spark, sf001, tmp_path):
     assert redacted[900003].n_chars == len(redacted[900003].text)
     packed = docs.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("of")).collect()
     assert {r.doc_id for r in packed} == redacted.keys() and all(r.n == r.of for r in packed)
+
+    # The result holds the texts themselves, as ids that fill the sequences without gaps.
+    tokenizer = Tokenizer.from_str(encoding.read_tokenizer("byte_bpe_50k.json"))
+    texts, sequences = {}, {}
+    for r in docs.collect():
+        texts.setdefault(r.doc_id, {})[r.start] = r.ids
+        sequences.setdefault(r.sequence_id, {})[r.offset] = r.ids
+    for doc_id, row in redacted.items():
+        ids = [i for _, own in sorted(texts[doc_id].items()) for i in own]
+        assert ids == tokenizer.encode(row.text or "", add_special_tokens=False).ids + [1]
+    filled = [sum(map(len, own.values())) for own in sequences.values()]
+    assert max(filled) == 2048 and sum(n < 2048 for n in filled) <= 1

@@ -194,6 +194,8 @@ def test_packing_places_every_id_once_without_gaps(spark):
         n = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
         assert [s for s, _ in own] == [0, *np.cumsum([length for _, length in own])[:-1]]
         assert sum(length for _, length in own) == n
+        ids = [i for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start) for i in p.ids]
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
     sequences = {}
     for p in pieces:
         sequences.setdefault(p.sequence_id, []).append((p.offset, p.length))

@@ -118,6 +118,16 @@ def test_hostile_documents_get_their_own_rows(spark):
                       "healthy.yml": "ok"}
 
 
+def test_parsed_files_are_handed_on_in_small_parts():
+    import pyarrow as pa
+    from sparkmill.functions import workflow_yaml
+    contents = ["jobs: {a: {steps: [{run: make}]}}"] * 1200 + ["# long\n" * 50_000, "jobs: {}", None]
+    rows = pa.record_batch({"repository": ["o/r"] * 1203, "filename": [f"{i}.yml" for i in range(1203)], "content": contents})
+    parts = [part.column("filename").to_pylist() for part in workflow_yaml.parse_batches([rows, rows.slice(0, 0)])]
+    assert [name for part in parts for name in part] == rows.column("filename").to_pylist()
+    assert max(map(len, parts)) <= 500 and len(parts) >= 3
+
+
 def test_document_statuses(docs_parsed):
     _, parsed = docs_parsed
     status = {r.filename: r.status for r in parsed.collect()}

@@ -171,6 +171,27 @@ def test_word_by_word_encoding_equals_direct_encoding(name):
         assert ids[first[i]:first[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_in_small_groups(name):
+    """Words around and within special tokens keep their ids, and few results are held at once."""
+    definition = encoding.read_tokenizer(name)
+    tokenizer = Tokenizer.from_str(definition)
+    words = [f"w{i:x}" for i in range(12_000)]
+    words[70:70] = ["<|endoftext|>", "a<|startoftext|>b", "<|endof", "text|>", "<", "\u00e9<|", "x<|startoftext|><|startoftext|>"]
+    encoder, sizes = encoding.WordEncoder(definition), []
+
+    class Counting:
+        def encode_batch_fast(self, rows, **options):
+            sizes.append(len(rows))
+            return tokenizer.encode_batch_fast(rows, **options)
+
+    encoder.tokenizer = Counting()
+    ids, first = encoder.encode(*texts.utf8_bytes(pa.array(words)))
+    direct = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == [e.ids for e in direct]
+    assert max(sizes) <= encoding.TEXTS_AT_ONCE
+
+
 def test_token_store_round_trip(spark, tmp_path):
     definition = encoding.read_tokenizer("word_bpe_49k.json")
     docs = _docs(spark, ODD).repartition(3)

@@ -146,6 +146,7 @@ def test_purchases_are_cleaned_once(spark, sf01, tmp_path):
     from sparkmill.jobs import run_job
     tables = str(tmp_path / "tables")
     shutil.copytree(sf01, tables)
+    (tmp_path / "tables").chmod(0o755)  # the copy of a read-only folder is read-only too
     want = sorted(map(tuple, M.purchase_feature_vectors(spark, tables).select("CustomerID", "features").collect()))
     run_job(spark, "purchases_clean", tables, tables)
     shutil.rmtree(f"{tables}/purchases.parquet", ignore_errors=True)

@@ -2,14 +2,17 @@
 
 import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkmill.llm import decontaminate, embedding_dedup, encoding, html_text, language_id, ngram_join
-from sparkmill.llm import packing, quality, queries, repeated_text, secrets, texts, token_store
+from sparkmill.llm import packing, quality, queries, repeated_text, secrets, stages, texts, token_store
 
 ODD = [None, "", " ", "a", "a", "\n\t", "x" * 5000, "word " * 3000, "é ü 漢字 🙂", "one two three four five six"]
 
@@ -345,3 +348,18 @@ def test_empty_tables(spark):
                    packing.pack(docs, definition, 1), decontaminate.benchmark_passages(docs, none),
                    embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert result.count() == 0
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {file.name for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    counts = stages.materialize(spark.range(5000).groupBy((F.col("id") % 700).alias("key")).count(), "counts")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 700

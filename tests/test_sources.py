@@ -142,6 +142,20 @@ def test_ci_export_flattens_and_rejects(spark, tmp_path):
     assert runs[12].commit_message is None and runs[12].conclusion is None
 
 
+def test_ci_export_keeps_no_copy_of_its_records(spark, tmp_path, monkeypatch):
+    # Made-up job records; one has a wrong time, its last field.
+    jobs = [{"id": i, "run_id": 1, "completed_at": "soon" if i == 3 else "2024-02-01T10:00:00Z"} for i in range(5)]
+    (tmp_path / "export" / "run_jobs").mkdir(parents=True)
+    (tmp_path / "export" / "run_jobs" / "part-0.json").write_text("".join(json.dumps(j) + "\n" for j in jobs))
+    kept = []
+    for name in ("cache", "persist"):
+        monkeypatch.setattr(type(spark.range(1)), name, lambda df, *level: kept.append(df) or df)
+    assert ci_export.ingest_export(spark, str(tmp_path / "export"), str(tmp_path / "out"), ["run_jobs"]) == {"run_jobs": 1}
+    assert not kept
+    assert {r.job_id for r in spark.read.parquet(str(tmp_path / "out/run_jobs")).collect()} == {0, 1, 2, 4}
+    assert [json.loads(r.record) for r in spark.read.parquet(str(tmp_path / "out/_rejected/run_jobs")).collect()] == [jobs[3]]
+
+
 def test_inline_table_keeps_column_order(spark):
     from sparkmill.sources.inline import inline_table
     df = inline_table(spark, {"Name": ["Ann", "Bo"], "Age": [31, 27]})

uncached_install_cost: work out the costs once before ranking them

Symptom: Every workflow file was parsed twice, and runs and jobs were joined more than once, for one ranking.
Evidence: Over 0.09 GB, two stages parsed the same 41,887 files. Python took 673 of 998 CPU seconds a GB.
Fix: Jobs and their costs are stored once; the rank counts and the result both read that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 1075 s, shuffle 1.46 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.46 GB, longest task 55 -> 72 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9030 -> 4758 s, shuffle 9.66 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.77 GB, longest task 239 -> 245 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1758 -> 1043 s, shuffle 1.35 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.46 GB, longest task 67 -> 65 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmill.operators.running import running_totals
 from sparkmill.plans.critical_path import with_labels
 from sparkmill.plans.workflow_audit import caching_findings, mapping_jobs, parsed_workflows
+from sparkmill.session import stored
 from sparkmill.sources.tables import read_table
 
 
@@ -38,6 +39,8 @@ def install_cost_frame(parsed: DataFrame, times: DataFrame, workflows: DataFrame
         F.sum("timed").alias("timed"), F.sum("micros").alias("micros"))
     costs = (uncached.join(by_label, ["repository", "filename", "label"], "left")
              .fillna(0, ["timed", "micros"]).withColumn("order", -F.col("micros")))
+    # The ranks and the result both read the costs, which are few beside the files and runs they come from.
+    costs = stored(costs, "install_costs")
     # Ranks come from counts per distinct time, summed in pieces of an hour, never from one sort of all jobs.
     counts = costs.groupBy("order").agg(F.count("*").alias("equal")).withColumn(
         "hour", F.floor(F.col("order") / 3_600_000_000))

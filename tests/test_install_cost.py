@@ -37,3 +37,24 @@ def test_ranks_agree_with_counting_larger_times(spark, sf001):
                          ("timed_jobs", "bigint"), ("runner_seconds", "double"), ("cost_rank", "bigint")]
     rows = df.collect()
     assert rows and all(r.cost_rank == 1 + sum(o.runner_seconds > r.runner_seconds for o in rows) for r in rows)
+
+
+def test_files_are_parsed_once(spark, sf001):
+    plan = uncached_install_cost(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "Window" in plan  # the ranks read the stored costs
+
+
+def test_odd_rows(spark):
+    files = spark.createDataFrame([("o/r", "ci.yml", "jobs: {a: {steps: [{run: npm ci}]}}")] * 2 + [("o/r", "no.yml", None)],
+                                  "repository string, filename string, content string")
+    workflows = spark.createDataFrame([(1, "o/r", "x/ci.yml"), (2, None, "x/ci.yml"), (3, "o/r", None)],
+                                      "workflow_id long, repository string, path string")
+    runs = spark.createDataFrame([(1, 1, 1), (2, 1, None), (3, 1, 2), (4, 1, 3)],
+                                 "run_id long, run_attempt int, workflow_id long")
+    jobs = spark.sql("SELECT id AS run_id, 1 AS run_attempt, IF(id = 5, NULL, 'a') AS name, timestamp_seconds(0) AS "
+                     "started_at, timestamp_seconds(id * 10) AS completed_at FROM range(1, 6)")
+    costs = install_cost_frame(parse_files(files), runner_time(runs, jobs), workflows)
+    assert [tuple(r) for r in costs.collect()] == [("o/r", "ci.yml", "a", 1, 1, 10.0, 1)] * 2
+    untimed = install_cost_frame(parse_files(files), runner_time(runs, jobs.limit(0)), workflows)
+    assert [tuple(r)[3:] for r in untimed.collect()] == [(1, 0, 0.0, 1)] * 2
+    assert install_cost_frame(parse_files(files.limit(0)), runner_time(runs, jobs), workflows).collect() == []

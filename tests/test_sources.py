@@ -156,6 +156,24 @@ def test_ci_export_keeps_no_copy_of_its_records(spark, tmp_path, monkeypatch):
     assert [json.loads(r.record) for r in spark.read.parquet(str(tmp_path / "out/_rejected/run_jobs")).collect()] == [jobs[3]]
 
 
+def test_ci_export_counts_rejects_while_loading(spark, tmp_path, monkeypatch):
+    # Made-up records: nulls, a repeated id, an empty line, a wrong number and a broken line.
+    lines = ['{"id": 1, "name": null}', '{"id": 1, "name": null}', '{}', '', '{"id": "one"}', '{"id": 2, "na']
+    for entity, text in (("run_jobs", "\n".join(lines)), ("repos", "")):
+        (tmp_path / "export" / entity).mkdir(parents=True)
+        (tmp_path / "export" / entity / "part-0.json").write_text(text)
+    read, parquet = [], type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda reader, *paths: read.append(paths) or parquet(reader, *paths))
+    rejected = ci_export.ingest_export(spark, str(tmp_path / "export"), str(tmp_path / "out"), ["run_jobs", "repos"])
+    assert rejected == {"run_jobs": 2, "repos": 0}
+    assert not read  # what was written isn't read again to count it
+    monkeypatch.undo()
+    ids = [r.job_id for r in spark.read.parquet(str(tmp_path / "out/run_jobs")).collect()]
+    assert sorted(ids, key=str) == [1, 1, None]
+    assert {r.record for r in spark.read.parquet(str(tmp_path / "out/_rejected/run_jobs")).collect()} == set(lines[4:])
+    assert spark.read.parquet(str(tmp_path / "out/_rejected/repos")).count() == 0
+
+
 def test_inline_table_keeps_column_order(spark):
     from sparkmill.sources.inline import inline_table
     df = inline_table(spark, {"Name": ["Ann", "Bo"], "Age": [31, 27]})

runner_demand: shuffle each job once instead of its start and end steps

Symptom: The query wrote 504 MB to shuffles for 0.08 GB of tables.
Evidence: Starts and ends were shuffled by moment and again by hour, and all of that, with the join of jobs and runs, ran twice.
Fix: Jobs are shuffled by repository and hour and split into steps afterwards. Both uses of the running sums read that one shuffle.
Effect: at 1 GB of input CPU 795 -> 521 s, shuffle 5.78 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 3174 -> 2195 s, shuffle 37.61 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 796 -> 513 s, shuffle 5.78 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -13,8 +13,8 @@ def running_totals(df: DataFrame, keys: list[str], piece: str, order: list[str],
 
     A key's rows are summed in pieces, such as the days of a history, and each
     piece starts from the sum of those before it. Only a piece has to fit in one
-    task, and one row per piece is all that meets per key. Rows equal in
-    ``order`` should not occur within a piece: their order is open.
+    task, and one row per piece is all that meets per key. The order of rows equal
+    in ``order`` is open, so within a piece they should not occur or be alike.
     """
     part = [*keys, piece]
     local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -33,29 +33,31 @@ def overlaps(intervals: DataFrame, key: str, start: str, end: str, slice_by: str
 
     An interval runs from ``start`` up to, but not including, ``end`` and must
     not be empty. Every interval is a step up at its start and a step down at
-    its end; the running sum of the steps is the number of open intervals. Steps
-    are added up per moment before they are shuffled, and the sum runs in time
-    slices (``slice_by``, a unit of ``date_trunc``) that take over the intervals
-    still open. Returns ``intervals``, ``peak``, ``peak_at`` (the earliest moment
-    with that many), ``busy_seconds`` and ``total_seconds`` (of all intervals).
+    its end; the running sum of the steps is the number of open intervals. The
+    sum runs in time slices (``slice_by``, a unit of ``date_trunc``) that take
+    over the intervals still open. Only intervals are shuffled, once for each
+    slice they start or end in, and become steps where their slice is summed.
+    Returns ``intervals``, ``peak``, ``peak_at`` (the earliest moment with that
+    many), ``busy_seconds`` and ``total_seconds`` (of all intervals).
     """
-    step = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
-                             F.struct(F.col(end).alias("at"), F.lit(-1).alias("step"))))
+    slices = F.array_distinct(F.array(F.date_trunc(slice_by, start), F.date_trunc(slice_by, end)))
+    sliced = intervals.select(key, start, end, F.explode(slices).alias("slice")).repartition(key, "slice")
+    step = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("change")),
+                             F.struct(F.col(end).alias("at"), F.lit(-1).alias("change"))))
     micros = F.unix_micros(end) - F.unix_micros(start)
-    moments = (intervals.select(key, micros.alias("micros"), step.alias("s"))
-               .groupBy(key, F.date_trunc(slice_by, "s.at").alias("slice"), F.col("s.at").alias("at"))
-               .agg(F.sum("s.step").alias("change"), F.count_if(F.col("s.step") > 0).alias("started"),
-                    F.sum(F.when(F.col("s.step") > 0, F.col("micros"))).alias("micros")))
-    open_at = running_totals(moments, [key], "slice", ["at"], {"open": F.col("change")})
+    steps = (sliced.select(key, "slice", micros.alias("micros"), step.alias("s"))
+             .where(F.date_trunc(slice_by, "s.at") == F.col("slice")).select(key, "slice", "micros", "s.*"))
+    # At one moment steps down come first, so the sum never exceeds what is open before or after that moment.
+    open_at = running_totals(steps, [key], "slice", ["at", "change"], {"open": F.col("change")})
     # Busy time is what lies between each first opening and the next moment with none left.
-    was_open, is_open = F.col("open") - F.col("change") > 0, F.col("open") > 0
+    was_open, is_open, starts = F.col("open") - F.col("change") > 0, F.col("open") > 0, F.col("change") > 0
     moment = F.unix_micros("at").cast("decimal(20,0)")
     edge = F.when(was_open & ~is_open, moment).when(~was_open & is_open, -moment)
     return open_at.groupBy(key).agg(
-        F.sum("started").alias("intervals"),
+        F.count_if(starts).alias("intervals"),
         F.max(F.struct("open", (-F.unix_micros("at")).alias("earliest"))).alias("top"),
         (F.coalesce(F.sum(edge), F.lit(0)).cast("double") / 1e6).alias("busy_seconds"),
-        (F.sum("micros") / 1e6).alias("total_seconds")).select(
+        (F.sum(F.when(starts, F.col("micros"))) / 1e6).alias("total_seconds")).select(
         key, "intervals", F.col("top.open").alias("peak"), F.timestamp_micros(-F.col("top.earliest")).alias("peak_at"),
         "busy_seconds", "total_seconds")
 

@@ -38,6 +38,23 @@ def test_overlaps_match_a_count_of_every_second(spark):
     assert {r.key: tuple(r)[1:] for r in got} == want
 
 
+def test_overlaps_shuffle_intervals_once(spark):
+    df = spark.createDataFrame([("k", _at(0), _at(9000))], "key string, a timestamp, b timestamp")
+    got = overlaps(df, "key", "a", "b")
+    assert got.count() == 1
+    got.collect()
+    final = got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "Final Plan" in final and final.count("Scan ExistingRDD") == 1
+
+
+def test_overlaps_with_missing_values_and_repeats(spark):
+    rows = [("k", 0, 10), ("k", 0, 10), ("k", 10, 20), ("k", 5000, None), ("k", None, 6000), (None, 0, 10), ("gone", None, None)]
+    df = spark.createDataFrame([(k, *(None if t is None else _at(t) for t in times)) for k, *times in rows],
+                               "key string, a timestamp, b timestamp")
+    assert [tuple(r) for r in overlaps(df, "key", "a", "b").collect()] == [("k", 4, 2, _at(0), 1020.0, 30.0)]
+    assert overlaps(df.limit(0), "key", "a", "b").collect() == []
+
+
 def _cut_by_trying_all(values, least):
     def spread(part):
         mean = sum(part) / len(part)
